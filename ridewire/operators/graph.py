@@ -74,41 +74,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "ce
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-              max_iter: int = 500) -> DataFrame:
+              max_iter: int = 1000, block: int = 10) -> DataFrame:
     """Stationary ranks (sum 1) of a weighted directed graph with uniform teleport.
 
-    ``edges`` has columns (src, dst, w).  Mass of nodes without out-edges is spread
-    over all nodes.  Power iteration stops when the largest relative change of a rank
-    falls below ``tol``; the error then stays below tol * damping / (1 - damping).
+    ``edges`` has columns (src, dst, w).  The mass of nodes without out-edges is spread
+    over all nodes.  With that rule the ranks are the normalised solution of
+    x = (1 - d) / N + d * P^T x, where P holds the out-edge probabilities, so the
+    iteration needs no global sum per step: each step is one join and one grouped sum,
+    steps are chained ``block`` at a time and cut from their lineage, and the ranks are
+    normalised once at the end.  Iteration stops when the largest relative change over
+    a block falls below ``tol``.
+
+    Transition probabilities and ranks are hash-partitioned on the node id once, so a
+    step joins them without moving either and shuffles only the flow.
     """
     spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     probs = cut_lineage(edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out")).alias("p")))
+        "src", "dst", (F.col("w") / F.col("out")).alias("p")).repartition(parts, "src"))
     nodes = cut_lineage(edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))).distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+        edges.select(F.col("dst").alias("node"))).distinct().repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node int, rank double")
-    ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        # Each iteration reads the previous ranks once and is cut from its lineage, so
-        # the plan stays the same size however many iterations run.
-        flow = (probs.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")),
-                           "src")
-                .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
-        new = cut_lineage(
-            ranks.join(flow, ranks["node"] == flow["dst"], "left")
-            .select("node", "has_out", F.col("rank").alias("old"),
-                    ((1 - damping) / n + damping * (F.coalesce("flow", F.lit(0.0))
-                                                    + dangling / n)).alias("rank")))
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"),
-                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dang")).first()
-        ranks = new.select("node", "has_out", "rank")
-        dangling = stats["dang"] or 0.0
-        if stats["d"] is not None and stats["d"] < tol:
+    teleport = (1 - damping) / n
+    x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_iter:
+        nxt = x
+        for _ in range(block):
+            flow = (probs.join(nxt.select(F.col("node").alias("src"), F.col("x").alias("r")), "src")
+                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
+            nxt = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
+                   .select("node", (F.lit(teleport) + damping * F.coalesce("flow", F.lit(0.0)))
+                           .alias("x")))
+        nxt = cut_lineage(nxt)
+        done += block
+        change = (nxt.join(x.select("node", F.col("x").alias("old")), "node")
+                  .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0])
+        x = nxt
+        if change is not None and change < tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

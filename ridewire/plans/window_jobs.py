@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewire.operators import changelog as cl
 from ridewire.operators import event_time as et
 from ridewire.operators import shifts as sh
-from ridewire.plans.sql_parts import ride_time
+from ridewire.plans.sql_parts import cell, in_box, ride_time
 from ridewire.sources.tables import read_table
 
 
@@ -119,3 +119,77 @@ SELECT licenseId, min(p) AS session_start, max(p) + INTERVAL 1800 SECOND AS sess
        count(*) AS rides, coalesce(sum(total), 0) AS revenue
 FROM n GROUP BY licenseId, sid
 """
+
+
+def _events_sql(extra: str = "") -> str:
+    """Parseable rides with the watermark each one saw (largest earlier-arriving event
+    time, in micros) as DuckDB SQL."""
+    return f"""
+e AS (SELECT *, epoch_us({_DROP}) AS et FROM trips WHERE {_DROP} IS NOT NULL),
+w AS (SELECT *, max(et) OVER (ORDER BY arrival_time, src_partition, src_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen{extra}
+      FROM e)"""
+
+
+def _windowed_sql(size_us: int, slide_us: int, delay_us: int, where: str = "true") -> str:
+    per_row = -(-size_us // slide_us)
+    return f"""
+x AS (SELECT w.*, (et // {slide_us}) * {slide_us} - k * {slide_us} AS ws
+      FROM w, range(0, {per_row}) t(k)),
+c AS (SELECT *, ws + {size_us} AS we FROM x
+      WHERE ws + {size_us} > et AND (seen IS NULL OR ws + {size_us} > seen - {delay_us})
+        AND {where}),
+f AS (SELECT max(et) - {delay_us} AS final_wm FROM e)"""
+
+
+_IN_DROP = in_box("dropOffLon", "dropOffLat")
+_IN_PICK = in_box("pickUpLon", "pickUpLat")
+
+TUMBLING_WINDOW_ALL_COUNTS_SQL = f"""
+WITH {_events_sql()}, {_windowed_sql(5_000_000, 5_000_000, 0)}
+SELECT make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end, count(*) AS rides
+FROM c GROUP BY ws, we HAVING we <= (SELECT final_wm FROM f)
+"""
+
+POPULAR_PLACES_SLIDING_SQL = f"""
+WITH {_events_sql()}, {_windowed_sql(900_000_000, 300_000_000, 600_000_000, _IN_DROP)}
+SELECT make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end,
+       {cell('dropOffLon', 'dropOffLat')} AS cell, count(*) AS rides
+FROM c GROUP BY ws, we, 3 HAVING we <= (SELECT final_wm FROM f) AND count(*) >= 5
+"""
+
+FREQUENT_ROUTES_TOP10_WINDOWS_SQL = f"""
+WITH {_events_sql()},
+     {_windowed_sql(1_800_000_000, 300_000_000, 1_800_000_000, f"{_IN_DROP} AND {_IN_PICK}")},
+g AS (SELECT ws, we, {cell('pickUpLon', 'pickUpLat')} AS pickup_cell,
+             {cell('dropOffLon', 'dropOffLat')} AS dropoff_cell, count(*) AS rides
+      FROM c GROUP BY 1, 2, 3, 4 HAVING we <= (SELECT final_wm FROM f)),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY rides DESC, pickup_cell,
+                                                     dropoff_cell) AS rank FROM g)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(we) AS window_end,
+       CAST(rank AS INTEGER) AS rank, pickup_cell, dropoff_cell, rides
+FROM r WHERE rank <= 10
+"""
+
+AVG_TOTAL_PER_AREA_HOUR_STREAM_SQL = f"""
+WITH {_events_sql()}, {_windowed_sql(3_600_000_000, 3_600_000_000, 7_200_000_000, _IN_DROP)}
+SELECT {cell('dropOffLon', 'dropOffLat')} AS area, make_timestamp(ws) AS hour_start,
+       count(*) AS rides, avg(CAST(total AS DOUBLE)) AS avg_total
+FROM c GROUP BY 1, ws, we HAVING we <= (SELECT final_wm FROM f)
+"""
+
+PER_MEDALLION_HOURLY_WINDOWS_SQL = f"""
+WITH {_events_sql()}, {_windowed_sql(3_600_000_000, 3_600_000_000, 21_600_000_000)}
+SELECT medallion, make_timestamp(ws) AS hour_start, count(*) AS rides,
+       coalesce(sum(CAST(total AS DOUBLE)), 0) AS revenue,
+       coalesce(sum(CAST(trip_distance AS DOUBLE)), 0) AS distance
+FROM c GROUP BY medallion, ws, we HAVING we <= (SELECT final_wm FROM f)
+"""
+
+LATE_ARRIVAL_SIDE_OUTPUT_SQL = f"""
+WITH {_events_sql()}
+SELECT src_partition, src_offset, {_DROP} AS event_time,
+       make_timestamp(seen - 600000000) AS watermark,
+       CAST((seen - 600000000 - et) // 1000000 AS BIGINT) AS lateness_secs
+FROM w WHERE et < seen - 600000000
+"""
