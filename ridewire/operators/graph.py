@@ -62,10 +62,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "ce
     around its smallest node in O(log^2 n) rounds.  ``edges`` has columns (hi, lo).
     """
     current = cut_lineage(edges.select("hi", "lo"))
+    size = current.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = (nxt.count() != current.count()) or not nxt.exceptAll(current).isEmpty()
-        current = nxt
+        nxt_size = nxt.count()
+        # both edge sets are distinct, so equal sizes and containment mean equality
+        changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()
+        current, size = nxt, nxt_size
         if not changed:
             break
     labels = current.select(F.col("hi").alias("_n"), F.col("lo").alias("_label"))

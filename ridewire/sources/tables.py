@@ -26,3 +26,19 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits, and then this returns ``df`` as it is.
+    Only a batch scan with fewer splits than the cluster has cores (a small table in
+    one file) is redistributed round-robin, so that decoding it is not left to one
+    core.  Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
