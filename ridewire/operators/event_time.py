@@ -26,10 +26,17 @@ ARRIVAL_ORDER = ("arrival_time", "src_partition", "src_offset")
 _US = 1_000_000
 
 
-def with_event_time(trips: DataFrame, time_col: str = "dropOffTime") -> DataFrame:
-    """Rows with a parseable drop-off, with ``event_time`` and ``_et_us`` (micros)."""
+def with_event_time(trips: DataFrame, keep: Sequence[str] | None = None,
+                    time_col: str = "dropOffTime") -> DataFrame:
+    """Rows with a parseable drop-off, with ``event_time`` and ``_et_us`` (micros).
+
+    Only the arrival-order columns and ``keep`` are carried on (all columns when
+    ``keep`` is None): the ordered scan materializes its input, so columns a job does
+    not need must be dropped before it rather than pruned after.
+    """
     et = parse_ride_time(time_col)
-    return (trips.withColumn("event_time", et).filter(F.col("event_time").isNotNull())
+    cols = trips.columns if keep is None else list(dict.fromkeys([*ARRIVAL_ORDER, *keep]))
+    return (trips.select(*cols, et.alias("event_time")).filter(F.col("event_time").isNotNull())
             .withColumn("_et_us", F.unix_micros("event_time")))
 
 
@@ -88,7 +95,8 @@ def _window_cols() -> list[Column]:
 
 def tumbling_counts(trips: DataFrame, size_secs: int = 5, delay_secs: int = 0) -> DataFrame:
     """Unkeyed counts of rides per event-time window, for windows closed at the end."""
-    counted, final_wm = counted_in_windows(with_event_time(trips), size_secs, None, delay_secs)
+    counted, final_wm = counted_in_windows(with_event_time(trips, []), size_secs, None,
+                                           delay_secs)
     grouped = counted.groupBy("_ws_us", "_we_us").agg(F.count(F.lit(1)).alias("rides"))
     return _closed(grouped, final_wm).select(*_window_cols(), "rides")
 
@@ -96,7 +104,7 @@ def tumbling_counts(trips: DataFrame, size_secs: int = 5, delay_secs: int = 0) -
 def popular_places(trips: DataFrame, size_secs: int = 900, slide_secs: int = 300,
                    min_rides: int = 5, delay_secs: int = 600) -> DataFrame:
     """(window, drop-off cell) pairs with at least ``min_rides`` in-box drop-offs."""
-    events = with_event_time(trips).withColumn(
+    events = with_event_time(trips, ["dropOffLon", "dropOffLat"]).withColumn(
         "_in", F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False)))
     counted, final_wm = counted_in_windows(events, size_secs, slide_secs, delay_secs)
     cells = counted.filter("_in").withColumn("cell", grid_cell("dropOffLon", "dropOffLat"))
@@ -114,7 +122,8 @@ def frequent_routes(trips: DataFrame, size_secs: int = 1800, slide_secs: int = 3
     """
     inside = (F.coalesce(in_box("pickUpLon", "pickUpLat"), F.lit(False))
               & F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False)))
-    events = with_event_time(trips).withColumn("_in", inside)
+    events = with_event_time(trips, ["pickUpLon", "pickUpLat", "dropOffLon", "dropOffLat"]) \
+        .withColumn("_in", inside)
     counted, final_wm = counted_in_windows(events, size_secs, slide_secs, delay_secs)
     routes = counted.filter("_in").select(
         "_ws_us", "_we_us", grid_cell("pickUpLon", "pickUpLat").alias("pickup_cell"),
@@ -130,7 +139,7 @@ def frequent_routes(trips: DataFrame, size_secs: int = 1800, slide_secs: int = 3
 
 def hourly_area_totals(trips: DataFrame, delay_secs: int = 7200) -> DataFrame:
     """Rides and mean total per in-box drop-off cell and closed clock hour."""
-    events = with_event_time(trips).withColumn(
+    events = with_event_time(trips, ["dropOffLon", "dropOffLat", "total"]).withColumn(
         "_in", F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False)))
     counted, final_wm = counted_in_windows(events, 3600, None, delay_secs)
     kept = counted.filter("_in").withColumn("area", grid_cell("dropOffLon", "dropOffLat"))
@@ -142,7 +151,8 @@ def hourly_area_totals(trips: DataFrame, delay_secs: int = 7200) -> DataFrame:
 
 def medallion_hourly(trips: DataFrame, delay_secs: int = 21600) -> DataFrame:
     """Rides, revenue and distance per taxi and closed drop-off hour."""
-    counted, final_wm = counted_in_windows(with_event_time(trips), 3600, None, delay_secs)
+    events = with_event_time(trips, ["medallion", "total", "trip_distance"])
+    counted, final_wm = counted_in_windows(events, 3600, None, delay_secs)
     grouped = counted.groupBy("medallion", "_ws_us", "_we_us").agg(
         F.count(F.lit(1)).alias("rides"),
         F.coalesce(F.sum(F.col("total").cast("double")), F.lit(0.0)).alias("revenue"),
@@ -152,10 +162,12 @@ def medallion_hourly(trips: DataFrame, delay_secs: int = 21600) -> DataFrame:
         "distance")
 
 
-def split_late(trips: DataFrame, delay_secs: int = 600) -> tuple[DataFrame, DataFrame]:
+def split_late(trips: DataFrame, delay_secs: int = 600, keep: Sequence[str] | None = None
+               ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (on time, late): late rows have an event time before the
-    watermark they saw.  Late rows carry ``watermark`` and ``lateness_secs``."""
-    seen = with_seen_watermark(with_event_time(trips), delay_secs)
+    watermark they saw.  Late rows carry ``watermark`` and ``lateness_secs``; on-time
+    rows keep ``keep`` (all columns when None) for the main output."""
+    seen = with_seen_watermark(with_event_time(trips, keep), delay_secs)
     is_late = F.coalesce(F.col("_et_us") < F.col("_wm_us"), F.lit(False))
     late = seen.filter(is_late).select(
         "src_partition", "src_offset", "event_time",

@@ -53,10 +53,18 @@ def per_medallion_hourly_windows(spark: SparkSession, folder: str,
 def late_arrival_side_output(spark: SparkSession, folder: str,
                              delay_secs: int = 600) -> DataFrame:
     """Rides that arrived behind the watermark, with how late they were."""
-    _, late = et.split_late(_trips(spark, folder), delay_secs)
+    _, late = et.split_late(_trips(spark, folder), delay_secs, keep=[])
     return late
 
 
+def write_late_split(trips: DataFrame, on_time_path: str, late_path: str,
+                     delay_secs: int = 600) -> None:
+    """Write late rides to a side table and on-time rides to the main output."""
+    on_time, late = et.split_late(trips, delay_secs)
+    late.write.mode("overwrite").parquet(late_path)
+    on_time.write.mode("overwrite").parquet(on_time_path)
+
+
 def count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The per-taxi running count of non-null totals as add and retract rows."""
     return cl.count_changelog(_trips(spark, folder))
