@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ridewire.functions.geo import grid_cell, in_box
 from ridewire.functions.text import parse_ride_time
 from ridewire.operators import decode as dc
 from ridewire.operators import enrich as en
@@ -341,6 +342,39 @@ def window_counts_stream(spark: SparkSession, trips_path: str, output: str, chec
     return _trigger(writer, available_now, interval).start()
 
 
+def hourly_windows_stream(spark: SparkSession, trips_path: str, output: str, checkpoint: str,
+                          by: str = "area", delay: str = "2 hours",
+                          available_now: bool = False, interval: str = "1 second",
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per clock hour of drop-off and per ``by`` ('area': in-box drop-off cell, or
+    'medallion'), append each hour to ``output`` once the watermark (largest event time
+    minus ``delay``) has passed its end.  The file sink and checkpoint together write
+    every closed hour exactly once, across restarts."""
+    reader = spark.readStream.schema(spark.read.parquet(trips_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    events = reader.parquet(trips_path).withColumn("event_time", parse_ride_time("dropOffTime")) \
+        .filter(F.col("event_time").isNotNull())
+    if by == "area":
+        events = events.filter(F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False))) \
+            .withColumn("area", grid_cell("dropOffLon", "dropOffLat"))
+        aggs = [F.count(F.lit(1)).alias("rides"),
+                F.avg(F.col("total").cast("double")).alias("avg_total")]
+        names = ["rides", "avg_total"]
+    else:
+        aggs = [F.count(F.lit(1)).alias("rides"),
+                F.coalesce(F.sum(F.col("total").cast("double")), F.lit(0.0)).alias("revenue"),
+                F.coalesce(F.sum(F.col("trip_distance").cast("double")), F.lit(0.0))
+                .alias("distance")]
+        names = ["rides", "revenue", "distance"]
+    hours = (events.withWatermark("event_time", delay)
+             .groupBy(by, F.window("event_time", "1 hour")).agg(*aggs)
+             .select(by, F.col("window.start").alias("hour_start"), *names))
+    writer = hours.writeStream.outputMode("append").format("parquet").option(
+        "path", output).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_secs: int = 600) -> None:
     """Wait for an ``availableNow`` query to finish, failing on timeout or error."""
     finished = query.awaitTermination(timeout_secs)

@@ -177,3 +177,26 @@ def test_csv_publish_stream_matches_batch(spark, sf0001, scratch, files):
                  for r in sj.read_batches(spark, topic).collect())
     want = sorted((r["file_name"], r["line_no"], r["value"]) for r in batch.collect())
     assert got == want
+
+
+def test_hourly_stream_appends_each_closed_hour_once(spark, sf0001, scratch):
+    trips_dir = os.path.join(scratch, "trips")
+    spark.read.parquet(f"{sf0001}/trips.parquet").repartitionByRange(3, "arrival_time") \
+        .write.parquet(trips_dir)
+    out, ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        sj.run_to_end(sj.hourly_windows_stream(spark, trips_dir, out, ckpt, by="medallion",
+                                               delay="6 hours", available_now=True,
+                                               max_files_per_trigger=1), 300)
+    hours = spark.read.parquet(out)
+    assert hours.count() == hours.select("medallion", "hour_start").distinct().count()
+    assert hours.columns == ["medallion", "hour_start", "rides", "revenue", "distance"]
+
+
+def test_staging_writer_splits_conforming_rows(spark, sf0001, scratch):
+    staging = spark.read.parquet(f"{sf0001}/trip_staging.parquet")
+    good, bad = os.path.join(scratch, "required"), os.path.join(scratch, "quarantine")
+    tj.write_conformed_staging(staging, good, bad)
+    required = spark.read.parquet(good)
+    assert required.count() + spark.read.parquet(bad).count() == staging.count()
+    assert all(required.filter(F.col(c).isNull()).count() == 0 for c in required.columns)
