@@ -23,7 +23,7 @@ from ridewire.functions.text import parse_ride_time
 from ridewire.operators import decode as dc
 from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
-from ridewire.plans.topic_jobs import csv_json_messages, valid_csv_rides
+from ridewire.plans.topic_jobs import csv_json_messages, csv_ride_records, valid_csv_rides
 from ridewire.schemas import TRIP_FIELDS
 from ridewire.sources.topics import end_positions, from_positions, load_positions, save_positions
 
@@ -128,10 +128,14 @@ def landing_stream(spark: SparkSession, topic_path: str, landed: str, quarantine
 
 def raw_tap_stream(spark: SparkSession, topic_path: str, checkpoint: str,
                    sink: str = "console", path: str | None = None,
+                   committed: dict[int, int] | None = None,
                    available_now: bool = False, interval: str = "1 second") -> StreamingQuery:
-    """Print (or store) every non-blank message of the topic as text, continuously."""
+    """Print (or store) every non-blank message of the topic as text, continuously,
+    from the consumer group's committed positions (earliest where it has none); after
+    the first start the checkpoint holds the position."""
     schema = spark.read.parquet(topic_path).schema
-    tapped = ms.tap(spark.readStream.schema(schema).parquet(topic_path))
+    messages = from_positions(spark.readStream.schema(schema).parquet(topic_path), committed)
+    tapped = ms.tap(messages)
     writer = tapped.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.format(sink)
     if path:
@@ -139,6 +143,18 @@ def raw_tap_stream(spark: SparkSession, topic_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def _csv_lines(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """New files of a CSV folder as a stream of (file_name, line_no, line)."""
+    # The file name comes from input_file_name(): selecting the _metadata column makes
+    # the text source ignore its wholetext option.
+    files = (spark.readStream.format("text").option("wholetext", "true").load(csv_folder)
+             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                     "value"))
+    body = F.regexp_replace("value", "\n$", "")
+    return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")) \
+        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def csv_publish_stream(spark: SparkSession, csv_folder: str, topic: str, failures: str,
                        checkpoint: str, available_now: bool = False,
                        interval: str = "1 second") -> StreamingQuery:
@@ -148,14 +164,7 @@ def csv_publish_stream(spark: SparkSession, csv_folder: str, topic: str, failure
     A file is read whole and split into numbered lines, so line numbers and the
     per-file order are exact; each micro-batch holds complete files.
     """
-    # The file name comes from input_file_name(): selecting the _metadata column makes
-    # the text source ignore its wholetext option.
-    files = (spark.readStream.format("text").option("wholetext", "true").load(csv_folder)
-             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                     "value"))
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = _csv_lines(spark, csv_folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         staged = batch.persist()
@@ -170,6 +179,33 @@ def csv_publish_stream(spark: SparkSession, csv_folder: str, topic: str, failure
     return _trigger(writer, available_now, interval).start()
 
 
+def csv_rides_stream(spark: SparkSession, csv_folder: str, output: str, failures: str,
+                     checkpoint: str, available_now: bool = False,
+                     interval: str = "1 second") -> StreamingQuery:
+    """Validate new CSV ride files as they arrive and append nine-field ride records
+    with their drop-off event time and per-file out-of-order flag; invalid lines go to
+    a failure output with file, line number and reason.
+
+    Each micro-batch holds complete files, so the per-file running maximum of drop-off
+    times is computed exactly inside the batch.
+    """
+    lines = _csv_lines(spark, csv_folder)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        staged = batch.persist()
+        try:
+            rides = csv_ride_records(staged).withColumn(
+                "event_time", F.timestamp_millis("dropOffTime"))
+            write_batch(rides, output, batch_id)
+            _, bad = valid_csv_rides(staged)
+            write_batch(bad, failures, batch_id)
+        finally:
+            staged.unpersist()
+
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
             batch_id: int) -> None:
     """Merge a batch's changed rows into a keyed table stored as versions.

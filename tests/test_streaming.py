@@ -157,8 +157,8 @@ def test_window_stream_trace(spark, scratch):
     assert set(got) <= {0, 20, 25, 30} and 60 not in got
 
 
-@pytest.mark.parametrize("files", [1, 3])
-def test_csv_publish_stream_matches_batch(spark, sf0001, scratch, files):
+def _csv_files(spark, sf0001, scratch, files):
+    """Write the first ``files`` CSV files of the lines table back out as files."""
     lines = spark.read.parquet(f"{sf0001}/trip_csv_lines.parquet")
     folder = os.path.join(scratch, "csv")
     os.makedirs(folder)
@@ -168,6 +168,24 @@ def test_csv_publish_stream_matches_batch(spark, sf0001, scratch, files):
     for name, content in list(by_file.items())[:files]:
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(content) + "\n")
+    return folder, by_file
+
+
+def test_csv_rides_stream_matches_batch(spark, sf0001, scratch):
+    folder, by_file = _csv_files(spark, sf0001, scratch, 3)
+    out, failures, ckpt = (os.path.join(scratch, n) for n in ("rides", "fail", "ckpt"))
+    sj.run_to_end(sj.csv_rides_stream(spark, folder, out, failures, ckpt, available_now=True), 300)
+    kept = list(by_file)[:3]
+    batch = tj.csv_ride_event_stream(spark, sf0001).filter(F.col("file_name").isin(*kept))
+    got = sorted(tuple(r) for r in sj.read_batches(spark, out).drop("event_time", "batch_id")
+                 .collect())
+    want = sorted(tuple(r) for r in batch.collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_csv_publish_stream_matches_batch(spark, sf0001, scratch, files):
+    folder, by_file = _csv_files(spark, sf0001, scratch, files)
     topic, failures, ckpt = (os.path.join(scratch, n) for n in ("topic", "fail", "ckpt"))
     sj.run_to_end(sj.csv_publish_stream(spark, folder, topic, failures, ckpt,
                                         available_now=True), 300)
