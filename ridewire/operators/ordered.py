@@ -83,22 +83,6 @@ def with_prefix_max(ranged: DataFrame, keys: Sequence[str], order: Sequence[str]
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry")
 
 
-def with_prefix_sum(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    value: str, out: str) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` up to and including each row within
-    its keys."""
-    local_w = (Window.partitionBy(BUCKET, *keys).orderBy(*order, TIE)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum(value).over(local_w))
-    summary = ranged.groupBy(BUCKET, *keys).agg(F.sum(value).alias("_bsum"))
-    carry_w = (Window.partitionBy(*keys).orderBy(BUCKET)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(BUCKET, *keys,
-                           F.coalesce(F.sum("_bsum").over(carry_w), F.lit(0)).alias("_carry"))
-    joined = _join_summary(local, carry, keys)
-    return joined.withColumn(out, F.col("_local") + F.col("_carry")).drop("_local", "_carry")
-
-
 def with_neighbour(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
                    values: Sequence[str], prefix: str, direction: str = "next") -> DataFrame:
     """Add ``prefix + value`` for each of ``values``: the row after (``next``) or before

@@ -16,18 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of a data folder as a stream of its files (new files are picked
-    up as they land).  The schema is taken from the files already present."""
-    path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy per-row work.
 
