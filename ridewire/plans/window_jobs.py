@@ -201,3 +201,64 @@ SELECT src_partition, src_offset, {_DROP} AS event_time,
        CAST((seen - 600000000 - et) // 1000000 AS BIGINT) AS lateness_secs
 FROM w WHERE et < seen - 600000000
 """
+
+
+def frequent_routes_change_stream(spark: SparkSession, folder: str, slice_secs: int = 60
+                                  ) -> DataFrame:
+    """The ten most frequent routes of the last 30 minutes, re-evaluated after every
+    minute of arrivals and emitted, with the triggering ride and batching delay, each
+    time the list changes."""
+    from ridewire.operators.rankings import route_top_changes
+    return route_top_changes(_trips(spark, folder), slice_secs, 1800, 10)
+
+
+FREQUENT_ROUTES_CHANGE_STREAM_SQL = f"""
+WITH e AS (
+  SELECT *, epoch_us({_DROP}) AS et, epoch_us(arrival_time) // 60000000 AS slice
+  FROM trips WHERE {_DROP} IS NOT NULL),
+s AS (
+  SELECT slice, max(et) AS m,
+         arg_max(src_partition, (epoch_us(arrival_time), src_partition, src_offset)) AS tp,
+         arg_max(src_offset, (epoch_us(arrival_time), src_partition, src_offset)) AS tofs,
+         max(epoch_us(arrival_time)) AS ta
+  FROM e GROUP BY slice),
+t AS (SELECT *, max(m) OVER (ORDER BY slice ROWS UNBOUNDED PRECEDING) AS hw FROM s),
+r AS (
+  SELECT slice AS a, et, {cell('pickUpLon', 'pickUpLat')} AS pickup_cell,
+         {cell('dropOffLon', 'dropOffLat')} AS dropoff_cell
+  FROM e WHERE {_IN_PICK} AND {_IN_DROP}),
+rb AS (
+  SELECT r.*, coalesce((SELECT min(slice) FROM t WHERE t.hw >= r.et + 1800000000) - 1,
+                       (SELECT max(slice) FROM t)) AS b
+  FROM r),
+c AS (
+  SELECT t.slice, pickup_cell, dropoff_cell, count(*) AS rides
+  FROM rb JOIN t ON t.slice >= rb.a AND t.slice <= rb.b
+  GROUP BY 1, 2, 3),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY slice ORDER BY rides DESC, pickup_cell,
+                                                       dropoff_cell) AS rank
+  FROM c),
+l AS (
+  SELECT slice, list({{'rank': rank, 'pickup_cell': pickup_cell, 'dropoff_cell': dropoff_cell,
+                       'rides': rides}} ORDER BY rank) AS lst
+  FROM k WHERE rank <= 10 GROUP BY slice),
+v AS (
+  SELECT t.*, coalesce(l.lst, []) AS lst, lag(coalesce(l.lst, [])) OVER (ORDER BY t.slice) AS prev
+  FROM t LEFT JOIN l USING (slice)),
+ch AS (
+  SELECT * FROM v WHERE (prev IS NULL AND len(lst) > 0) OR (prev IS NOT NULL AND lst <> prev))
+SELECT make_timestamp((slice + 1) * 60000000) AS slice_end, make_timestamp(hw) AS window_end,
+       tp AS trigger_partition, tofs AS trigger_offset,
+       ((slice + 1) * 60000000 - ta) / 1e6 AS delay_secs,
+       CAST(x.rank AS INTEGER) AS rank, x.pickup_cell, x.dropoff_cell, x.rides
+FROM ch, LATERAL (SELECT unnest(CASE WHEN len(lst) = 0 THEN [NULL] ELSE lst END) AS x)
+"""
+
+
+def profitable_cells_stream(spark: SparkSession, folder: str, slice_secs: int = 60
+                            ) -> DataFrame:
+    """The ten most profitable cells (median recent fare plus tip over empty taxis),
+    re-evaluated after every minute of arrivals and emitted when the list changes."""
+    from ridewire.operators.rankings import profitable_cell_changes
+    return profitable_cell_changes(_trips(spark, folder), slice_secs)

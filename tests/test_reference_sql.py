@@ -48,6 +48,7 @@ CASES = [
     (wj.per_medallion_hourly_windows, wj.PER_MEDALLION_HOURLY_WINDOWS_SQL),
     (wj.late_arrival_side_output, wj.LATE_ARRIVAL_SIDE_OUTPUT_SQL),
     (aj.approx_top_routes, aj.APPROX_TOP_ROUTES_SQL),
+    (wj.frequent_routes_change_stream, wj.FREQUENT_ROUTES_CHANGE_STREAM_SQL),
 ]
 
 
