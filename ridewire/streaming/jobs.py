@@ -411,6 +411,58 @@ def hourly_windows_stream(spark: SparkSession, trips_path: str, output: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+def late_split_stream(spark: SparkSession, trips_path: str, on_time: str, late: str,
+                      checkpoint: str, delay_secs: int = 600, available_now: bool = False,
+                      interval: str = "1 second",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Route rides that arrive behind the watermark to a side table, the rest to the main
+    output.
+
+    The watermark of a micro-batch is the largest drop-off time of all earlier batches
+    minus the delay, as Spark's own watermark.  The high-water mark after each batch is
+    recorded under its batch id beside the checkpoint, so a replayed batch sees the
+    same watermark and rewrites the same output.
+    """
+    record = f"{checkpoint.rstrip('/')}-high-water"
+    reader = spark.readStream.schema(spark.read.parquet(trips_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rides = reader.parquet(trips_path).withColumn("event_time", parse_ride_time("dropOffTime")) \
+        .filter(F.col("event_time").isNotNull())
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if latest_version(spark, record, before=batch_id) is not None:
+            earlier = (spark.read.parquet(record).filter(F.col("version") < batch_id)
+                       .agg(F.max("high_water")).first()[0])
+        staged = batch.persist()
+        try:
+            if earlier is None:
+                is_late = F.lit(False)
+                watermark = F.lit(None).cast("timestamp")
+            else:
+                watermark = F.lit(earlier).cast("timestamp") - F.expr(
+                    f"INTERVAL {delay_secs} SECONDS")
+                is_late = F.col("event_time") < watermark
+            marked = staged.withColumn("_late", is_late).withColumn("watermark", watermark)
+            write_batch(marked.filter("_late").select(
+                "src_partition", "src_offset", "event_time", "watermark",
+                (F.unix_seconds("watermark") - F.unix_seconds("event_time")).alias("lateness_secs")),
+                late, batch_id)
+            write_batch(marked.filter(~F.col("_late")).drop("_late", "watermark"), on_time,
+                        batch_id)
+            top = staged.agg(F.max("event_time")).first()[0]
+            seen = [t for t in (earlier, top) if t is not None]
+            high = max(seen) if seen else None
+            spark.createDataFrame([(high,)], "high_water timestamp").write.mode(
+                "overwrite").parquet(f"{record}/version={batch_id}")
+        finally:
+            staged.unpersist()
+
+    writer = rides.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_secs: int = 600) -> None:
     """Wait for an ``availableNow`` query to finish, failing on timeout or error."""
     finished = query.awaitTermination(timeout_secs)

@@ -218,3 +218,20 @@ def test_staging_writer_splits_conforming_rows(spark, sf0001, scratch):
     required = spark.read.parquet(good)
     assert required.count() + spark.read.parquet(bad).count() == staging.count()
     assert all(required.filter(F.col(c).isNull()).count() == 0 for c in required.columns)
+
+
+@pytest.mark.parametrize("delay,late", [(0, {"a@3", "a@4", "a@28"}), (10, {"a@3", "a@4"})])
+def test_late_split_stream_trace(spark, scratch, delay, late):
+    folder = _trace_folder(spark, scratch)
+    on_time, side, ckpt = (os.path.join(scratch, n) for n in ("main", "late", "ckpt"))
+    for _ in range(2):
+        sj.run_to_end(sj.late_split_stream(spark, folder, on_time, side, ckpt, delay_secs=delay,
+                                           available_now=True, max_files_per_trigger=1), 300)
+    rows = {(r["src_offset"]): r for r in sj.read_batches(spark, side).collect()}
+    names = {o: n for b in range(4) for o, n in
+             ((b * 10 + j, item.rstrip("*")) for j, item in enumerate(
+                 [["a@1", "a@2", "b@3*"], ["a@20", "b@21*"], ["a@3", "a@30"],
+                  ["a@4", "a@28", "a@60"]][b]))}
+    assert {names[o] for o in rows} == late
+    assert all(r["lateness_secs"] > 0 for r in rows.values())
+    assert sj.read_batches(spark, on_time).count() + len(rows) == 10
