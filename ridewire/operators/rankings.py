@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ridewire.functions.geo import grid_cell, in_box
 from ridewire.operators.event_time import with_event_time
 from ridewire.operators.ordered import range_buckets, with_prefix_max
+from ridewire.session import cut_lineage
 
 _US = 1_000_000
 
@@ -38,7 +39,8 @@ def arrival_slices(events: DataFrame, slice_secs: int) -> DataFrame:
         F.max("_et_us").alias("_m"),
         F.max_by(F.struct("arrival_time", "src_partition", "src_offset"), order).alias("trig"))
     running = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per.withColumn("_T", F.max("_m").over(running)).drop("_m")
+    # Small (one row per slice) and read by several later steps: materialize it once.
+    return cut_lineage(per.withColumn("_T", F.max("_m").over(running)).drop("_m"))
 
 
 def slice_runs(rides: DataFrame, slices: DataFrame, slice_secs: int, window_secs: int

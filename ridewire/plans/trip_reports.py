@@ -317,7 +317,7 @@ def export_ride_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_ride_lines(lines: DataFrame, path: str) -> None:
     """Write the exported lines as text files."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)
 
 
 def running_count_by_medallion(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +385,7 @@ def backfill_enriched_from_trips(spark: SparkSession, folder: str,
 def write_enriched_json(enriched: DataFrame, path: str) -> None:
     """Write enriched rows as JSON lines in the output-topic format (nulls as null)."""
     en.to_json_messages(enriched.select("medallion", "TimeStamp", "Area")).write.mode(
-        "overwrite").text(path)
+        "errorifexists").text(path)
 
 
 BACKFILL_ENRICHED_FROM_TRIPS_SQL = f"""
@@ -399,26 +399,25 @@ def archive_trips_by_hour(spark: SparkSession, folder: str, out_path: str | None
                           ) -> DataFrame:
     """Write trips into Parquet folders by drop-off date and hour; report each folder.
 
-    The write uses dynamic partition overwrite, so a rerun replaces the folders it
-    writes instead of adding copies.  A rebalance before the write lets adaptive
-    execution split a hot hour over several tasks and merge small ones.  The report is
-    read back from the written folders.
+    Each run writes one new, complete version below ``out_path`` (a ``run=<id>``
+    folder), partitioned by drop_date and drop_hour, so rerunning never adds copies to
+    an earlier version and never deletes it: readers take the newest complete run.  A
+    rebalance before the write lets adaptive execution split a hot hour over several
+    tasks and merge small ones.  The report is read back from the written folders.
     """
+    import uuid
+
     from ridewire.session import run_folder
-    path = out_path or run_folder(spark, "archive")
+    path = (f"{out_path.rstrip('/')}/run={uuid.uuid4().hex}" if out_path
+            else run_folder(spark, "archive"))
     trips = _trips(spark, folder)
     drop = parse_ride_time("dropOffTime")
     dated = trips.withColumn("drop_date", F.when(drop.isNotNull(),
                                                   F.to_date(F.substring("dropOffTime", 1, 10)))) \
         .withColumn("drop_hour", F.when(drop.isNotNull(),
                                         F.substring("dropOffTime", 12, 2).cast("int")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (dated.hint("rebalance", "drop_date", "drop_hour")
-         .write.mode("overwrite").partitionBy("drop_date", "drop_hour").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (dated.hint("rebalance", "drop_date", "drop_hour")
+     .write.mode("errorifexists").partitionBy("drop_date", "drop_hour").parquet(path))
     written = spark.read.parquet(path)
     return (written.groupBy("drop_date", "drop_hour").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("drop_date").cast("date"), F.col("drop_hour").cast("int"), "rows"))

@@ -61,8 +61,8 @@ def write_late_split(trips: DataFrame, on_time_path: str, late_path: str,
                      delay_secs: int = 600) -> None:
     """Write late rides to a side table and on-time rides to the main output."""
     on_time, late = et.split_late(trips, delay_secs)
-    late.write.mode("overwrite").parquet(late_path)
-    on_time.write.mode("overwrite").parquet(on_time_path)
+    late.write.mode("errorifexists").parquet(late_path)
+    on_time.write.mode("errorifexists").parquet(on_time_path)
 
 
 def count_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,10 +90,14 @@ def next_positions(read: DataFrame, committed: dict[int, int] | None = None) ->
 
 
 def save_positions(spark: SparkSession, positions: dict[int, int], path: str) -> None:
-    """Record consumer positions as a one-line JSON file (one entry per partition)."""
+    """Record consumer positions as a one-line JSON file (one entry per partition).
+
+    A record is written once: saving to a path that already holds one fails rather
+    than replacing it, so recorded start positions never move.
+    """
     text = json.dumps({str(k): v for k, v in sorted(positions.items())})
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(path)
+        "errorifexists").text(path)
 
 
 def load_positions(spark: SparkSession, path: str) -> dict[int, int]:

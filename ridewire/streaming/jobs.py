@@ -32,10 +32,27 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` completed (Spark's job commit marker is present)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed there.
+
+    A replayed micro-batch recomputes the same rows, so a committed folder is left as
+    it is.  An attempt that failed before its job commit left only temporary files,
+    which readers ignore, so the new attempt is added beside them; nothing is deleted.
+    """
+    if not _committed(df.sparkSession, path):
+        df.write.mode("append").format(fmt).save(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder under ``root``, replacing any
-    earlier attempt of the same batch."""
-    df.write.mode("overwrite").format(fmt).save(_batch_path(root, batch_id))
+    """Write one micro-batch's rows to its own folder under ``root``, exactly once."""
+    write_once(df, _batch_path(root, batch_id), fmt)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -211,7 +228,7 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
     """Merge a batch's changed rows into a keyed table stored as versions.
 
     Version ``batch_id`` is the previous version with the updated keys replaced; it is
-    written under its own folder, so replaying a batch rewrites the same version.
+    written once under its own folder, so replaying a batch leaves the same version.
     """
     previous = latest_version(spark, table, before=batch_id)
     if previous is None:
@@ -220,7 +237,7 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
         old = spark.read.parquet(previous)
         kept = old.join(updates, old[key].eqNullSafe(updates[key]), "left_anti")
         merged = kept.unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
+    write_once(merged, f"{table.rstrip('/')}/version={batch_id}")
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
@@ -454,8 +471,8 @@ def late_split_stream(spark: SparkSession, trips_path: str, on_time: str, late:
             top = staged.agg(F.max("event_time")).first()[0]
             seen = [t for t in (earlier, top) if t is not None]
             high = max(seen) if seen else None
-            spark.createDataFrame([(high,)], "high_water timestamp").write.mode(
-                "overwrite").parquet(f"{record}/version={batch_id}")
+            write_once(spark.createDataFrame([(high,)], "high_water timestamp"),
+                       f"{record}/version={batch_id}")
         finally:
             staged.unpersist()
 

@@ -235,3 +235,23 @@ def test_late_split_stream_trace(spark, scratch, delay, late):
     assert {names[o] for o in rows} == late
     assert all(r["lateness_secs"] > 0 for r in rows.values())
     assert sj.read_batches(spark, on_time).count() + len(rows) == 10
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    root = os.path.join(scratch, "out")
+    sj.write_batch(df, root, 7)
+    sj.write_batch(df, root, 7)
+    assert spark.read.parquet(root).count() == 2
+
+
+def test_archive_reruns_keep_earlier_versions(spark, sf0001, scratch):
+    from ridewire.plans import trip_reports as tr
+    out = os.path.join(scratch, "archive")
+    first = tr.archive_trips_by_hour(spark, sf0001, out)
+    second = tr.archive_trips_by_hour(spark, sf0001, out)
+    assert sorted(first.collect()) == sorted(second.collect())
+    runs = [d for d in os.listdir(out) if d.startswith("run=")]
+    assert len(runs) == 2
+    total = spark.read.parquet(f"{sf0001}/trips.parquet").count()
+    assert sum(r["rows"] for r in second.collect()) == total
