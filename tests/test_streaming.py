@@ -250,7 +250,9 @@ def test_archive_reruns_keep_earlier_versions(spark, sf0001, scratch):
     out = os.path.join(scratch, "archive")
     first = tr.archive_trips_by_hour(spark, sf0001, out)
     second = tr.archive_trips_by_hour(spark, sf0001, out)
-    assert sorted(first.collect()) == sorted(second.collect())
+    def key(r):
+        return (str(r["drop_date"]), str(r["drop_hour"]), r["rows"])
+    assert sorted(map(key, first.collect())) == sorted(map(key, second.collect()))
     runs = [d for d in os.listdir(out) if d.startswith("run=")]
     assert len(runs) == 2
     total = spark.read.parquet(f"{sf0001}/trips.parquet").count()
