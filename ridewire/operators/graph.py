@@ -76,7 +76,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "ce
     return out.withColumn("component", F.coalesce("_label", F.col(node_col))).drop("_n", "_label")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-7,
               max_iter: int = 1000, block: int = 10) -> DataFrame:
     """Stationary ranks (sum 1) of a weighted directed graph with uniform teleport.
 
@@ -87,7 +87,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     steps are chained ``block`` at a time and cut from their lineage, and the ranks are
     normalised once at the end.  Iteration stops when the largest relative change over
     a block falls below ``tol``; a block shrinks the change by about damping^block
-    (0.2 for ten steps), so the remaining error is about a quarter of the last change.
+    (0.2 for ten steps), so the remaining error is about a quarter of the last change:
+    the default keeps every rank well within 1e-6 of the fixed point, relative.
 
     Transition probabilities and ranks are hash-partitioned on the node id once, so a
     step joins them without moving either and shuffles only the flow.
