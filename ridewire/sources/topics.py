@@ -112,6 +112,28 @@ def load_positions(spark: SparkSession, path: str) -> dict[int, int]:
     return positions
 
 
+def commit_positions(spark: SparkSession, root: str, positions: dict[int, int],
+                     sequence: int) -> None:
+    """Record a consumer group's positions after a run, as commit number ``sequence``.
+
+    Every commit is its own write-once record under ``root``; earlier commits stay, and
+    ``committed_positions`` reads the newest.
+    """
+    save_positions(spark, positions, f"{root.rstrip('/')}/commit={sequence:012d}")
+
+
+def committed_positions(spark: SparkSession, root: str) -> tuple[dict[int, int], int]:
+    """The newest commit under ``root`` and its number; ({}, -1) before the first."""
+    try:
+        commits = spark.read.text(root).select("commit").distinct().collect()
+    except Exception:
+        return {}, -1
+    if not commits:
+        return {}, -1
+    newest = max(int(r["commit"]) for r in commits)
+    return load_positions(spark, f"{root.rstrip('/')}/commit={newest:012d}"), newest
+
+
 def as_messages(df: DataFrame, value: Column) -> DataFrame:
     """Rows turned into topic messages: a UTF-8 ``value`` and no key, as the output
     topic of the enrichment job expects."""

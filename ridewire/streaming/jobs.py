@@ -24,7 +24,7 @@ from ridewire.operators import decode as dc
 from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
 from ridewire.plans.topic_jobs import csv_json_messages, csv_ride_records, valid_csv_rides
-from ridewire.schemas import TRIP_FIELDS
+from ridewire.schemas import RIDE_FIELDS, TRIP_FIELDS
 from ridewire.sources.topics import end_positions, from_positions, load_positions, save_positions
 
 
@@ -143,6 +143,46 @@ def landing_stream(spark: SparkSession, topic_path: str, landed: str, quarantine
     return _trigger(writer, available_now, interval).start()
 
 
+def payload_stream(spark: SparkSession, topic_path: str, rides: str, quarantine: str,
+                   checkpoint: str, available_now: bool = False, interval: str = "1 second",
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Decode the compact ride topic continuously (the stream never ends by itself):
+    ride records to ``rides``, rejects with their reason to ``quarantine``."""
+    schema = spark.read.parquet(topic_path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        decoded = dc.decode_ride_payloads(batch).persist()
+        try:
+            write_batch(decoded.filter(F.col("status") == dc.OK).select(
+                "partition", "offset", *RIDE_FIELDS), rides, batch_id)
+            write_batch(decoded.filter(F.col("status") == dc.REJECTED).select(
+                "partition", "offset", "value", "reason"), quarantine, batch_id)
+        finally:
+            decoded.unpersist()
+
+    writer = reader.parquet(topic_path).writeStream.foreachBatch(decode).option(
+        "checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def csv_ride_events(spark: SparkSession, csv_folder: str, delay: str = "0 seconds"
+                    ) -> DataFrame:
+    """Valid CSV rides from new files as a stream of ride records, with the drop-off
+    as event time under a watermark with no lateness allowance (``delay``), ready for
+    windowed aggregation."""
+    parsed = dc.parse_csv_lines(_csv_lines(spark, csv_folder)).filter(F.col("status") == dc.OK)
+    drop = parse_ride_time("dropOffTime")
+    rides = parsed.select(
+        "file_name", "line_no", "medallion", "licenseId",
+        F.unix_millis(parse_ride_time("pickUpTime")).alias("pickUpTime"),
+        F.unix_millis(drop).alias("dropOffTime"), "pickUpLon", "pickUpLat", "dropOffLon",
+        "dropOffLat", "total", drop.alias("event_time"))
+    return rides.withWatermark("event_time", delay)
+
+
 def raw_tap_stream(spark: SparkSession, topic_path: str, checkpoint: str,
                    sink: str = "console", path: str | None = None,
                    committed: dict[int, int] | None = None,

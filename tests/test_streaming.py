@@ -257,3 +257,54 @@ def test_archive_reruns_keep_earlier_versions(spark, sf0001, scratch):
     assert len(runs) == 2
     total = spark.read.parquet(f"{sf0001}/trips.parquet").count()
     assert sum(r["rows"] for r in second.collect()) == total
+
+
+def test_payload_stream_equals_batch(spark, sf0001, scratch):
+    topic = os.path.join(scratch, "payloads")
+    _split(spark.read.parquet(f"{sf0001}/ride_payloads.parquet"), topic, 3)
+    rides, quarantine, ckpt = (os.path.join(scratch, n) for n in ("rides", "q", "ckpt"))
+    sj.run_to_end(sj.payload_stream(spark, topic, rides, quarantine, ckpt, available_now=True,
+                                    max_files_per_trigger=1), 300)
+    got = sorted(tuple(r) for r in sj.read_batches(spark, rides).drop("batch_id").collect())
+    want = sorted(tuple(r) for r in tj.decode_ride_payloads(spark, sf0001).collect())
+    assert got == want
+    assert sj.read_batches(spark, quarantine).filter(F.col("reason").isNull()).count() == 0
+
+
+def test_csv_ride_events_stream_is_watermarked(spark, sf0001, scratch):
+    folder, by_file = _csv_files(spark, sf0001, scratch, 2)
+    events = sj.csv_ride_events(spark, folder)
+    counts = events.groupBy(F.window("event_time", "1 hour")).count()
+    out, ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "ckpt")
+    q = counts.writeStream.outputMode("append").format("parquet").option("path", out) \
+        .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
+    sj.run_to_end(q, 300)
+    kept = list(by_file)[:2]
+    batch = tj.csv_ride_event_stream(spark, sf0001).filter(F.col("file_name").isin(*kept))
+    closed = spark.read.parquet(out)
+    assert closed.agg(F.sum("count")).first()[0] <= batch.count()
+
+
+def test_sql_functions_work_on_a_stream(spark, sf0001, scratch):
+    from ridewire.functions.geo import register_sql_functions
+    from ridewire.plans import trip_reports as tr
+    register_sql_functions(spark)
+    trips_dir = os.path.join(scratch, "trips")
+    spark.read.parquet(f"{sf0001}/trips.parquet").write.parquet(trips_dir)
+    stream = spark.readStream.schema(spark.read.parquet(trips_dir).schema).parquet(trips_dir)
+    stream.createOrReplaceTempView("trips_stream")
+    cells = spark.sql(tr.GEO_FUNCTIONS_QUERY.format(table="trips_stream"))
+    out, ckpt = os.path.join(scratch, "cells"), os.path.join(scratch, "ckpt")
+    sj.run_to_end(cells.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", ckpt).trigger(availableNow=True).start(), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).fillna(-1).collect())
+    want = sorted(tuple(r) for r in tr.sql_geo_functions(spark, sf0001).fillna(-1).collect())
+    assert got == want
+
+
+def test_consumer_commits_resume_after_positions(spark, sf0001, scratch):
+    commits = os.path.join(scratch, "commits")
+    first = tj.consume_from_committed(spark, sf0001, commits).count()
+    second = tj.consume_from_committed(spark, sf0001, commits).count()
+    assert first == spark.read.parquet(f"{sf0001}/ride_messages.parquet").count()
+    assert second == 0
