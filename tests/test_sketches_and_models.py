@@ -92,3 +92,32 @@ def test_hotspots_cover_all_in_box_dropoffs(spark, sf001):
                        f"WHERE {in_box('dropOffLon', 'dropOffLat')}").fetchall()[0][0]
     clusters = aj.dropoff_hotspot_clusters(spark, sf001, k=6).collect()
     assert len(clusters) == 6 and sum(r["rides"] for r in clusters) == total
+
+
+def test_demand_forecast_beats_constant_on_held_out_hour(spark, data_root):
+    """Forecast the busiest late hour from the rides before it; compare with the actual
+    drop-offs per cell against predicting the mean hourly count for every cell."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ridewire.functions.geo import grid_cell
+    from ridewire.functions.geo import in_box as geo_in_box
+    from ridewire.functions.text import hour_start, parse_ride_time
+    from ridewire.operators.learn import demand_forecast
+    trips = spark.read.parquet(os.path.join(data_root, "sf0.1", "trips.parquet"))
+    drop = parse_ride_time("dropOffTime")
+    hours = trips.filter(drop.isNotNull()).select(hour_start(drop).alias("h"))
+    target = sorted(r["h"] for r in hours.groupBy("h").count()
+                    .orderBy(F.col("count").desc()).limit(40).collect())[-1]
+    history = trips.filter(drop < F.lit(target))
+    forecast = {r["cell"]: r["forecast"] for r in demand_forecast(history).collect()}
+    inbox = trips.filter(F.coalesce(geo_in_box("dropOffLon", "dropOffLat"), F.lit(False)))
+    actual = {r["cell"]: r["n"] for r in inbox.filter(hour_start(drop) == F.lit(target))
+              .groupBy(grid_cell("dropOffLon", "dropOffLat").alias("cell"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    cells = set(forecast) | set(actual)
+    mean = sum(forecast.values()) / max(1, len(forecast))
+    err = sum(abs(forecast.get(c, 0.0) - actual.get(c, 0)) for c in cells)
+    base = sum(abs(mean - actual.get(c, 0)) for c in cells)
+    assert err < base
