@@ -435,6 +435,40 @@ def window_counts_stream(spark: SparkSession, trips_path: str, output: str, chec
     return _trigger(writer, available_now, interval).start()
 
 
+def sliding_counts_stream(spark: SparkSession, trips_path: str, output: str, checkpoint: str,
+                          size: str = "15 minutes", slide: str = "5 minutes",
+                          delay: str = "10 minutes", by: str = "cell", min_rides: int = 1,
+                          available_now: bool = False, interval: str = "1 second",
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Counts of in-box rides per sliding event-time window and ``by`` ('cell': drop-off
+    cell; 'route': pick-up and drop-off cell), appended as windows close behind the
+    watermark; windows with fewer than ``min_rides`` are left out."""
+    reader = spark.readStream.schema(spark.read.parquet(trips_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    events = reader.parquet(trips_path).withColumn("event_time", parse_ride_time("dropOffTime")) \
+        .filter(F.col("event_time").isNotNull())
+    inside = F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False))
+    if by == "route":
+        inside = inside & F.coalesce(in_box("pickUpLon", "pickUpLat"), F.lit(False))
+        names = ["pickup_cell", "dropoff_cell"]
+        keys = [grid_cell("pickUpLon", "pickUpLat").alias("pickup_cell"),
+                grid_cell("dropOffLon", "dropOffLat").alias("dropoff_cell")]
+    else:
+        names = ["cell"]
+        keys = [grid_cell("dropOffLon", "dropOffLat").alias("cell")]
+    counted = (events.filter(inside).select("event_time", *keys)
+               .withWatermark("event_time", delay)
+               .groupBy(F.window("event_time", size, slide), *names)
+               .agg(F.count(F.lit(1)).alias("rides"))
+               .filter(F.col("rides") >= min_rides)
+               .select(F.col("window.start").alias("window_start"),
+                       F.col("window.end").alias("window_end"), *names, "rides"))
+    writer = counted.writeStream.outputMode("append").format("parquet").option(
+        "path", output).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def hourly_windows_stream(spark: SparkSession, trips_path: str, output: str, checkpoint: str,
                           by: str = "area", delay: str = "2 hours",
                           available_now: bool = False, interval: str = "1 second",

@@ -308,3 +308,24 @@ def test_consumer_commits_resume_after_positions(spark, sf0001, scratch):
     second = tj.consume_from_committed(spark, sf0001, commits).count()
     assert first == spark.read.parquet(f"{sf0001}/ride_messages.parquet").count()
     assert second == 0
+
+
+def test_sliding_counts_stream_matches_batch_counts(spark, sf0001, scratch):
+    """One micro-batch drops nothing, so every window the stream closes holds all the
+    in-box drop-offs of its cell."""
+    from ridewire.functions.geo import grid_cell, in_box
+    from ridewire.functions.text import parse_ride_time
+    trips = spark.read.parquet(f"{sf0001}/trips.parquet")
+    trips_dir = os.path.join(scratch, "trips")
+    trips.coalesce(1).write.parquet(trips_dir)
+    out, ckpt = os.path.join(scratch, "win"), os.path.join(scratch, "ckpt")
+    sj.run_to_end(sj.sliding_counts_stream(spark, trips_dir, out, ckpt, delay="1 day",
+                                           available_now=True), 300)
+    got = {(r["window_start"], r["cell"]): r["rides"] for r in spark.read.parquet(out).collect()}
+    inside = F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False))
+    rides = trips.filter(inside).select(parse_ride_time("dropOffTime").alias("t"),
+                                        grid_cell("dropOffLon", "dropOffLat").alias("cell"))
+    want = {(r["w"]["start"], r["cell"]): r["n"] for r in rides.filter(F.col("t").isNotNull())
+            .groupBy(F.window("t", "15 minutes", "5 minutes").alias("w"), "cell")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got and all(want.get(k) == v for k, v in got.items())
