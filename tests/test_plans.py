@@ -3,6 +3,8 @@ Python, and aggregates read only the columns they use."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from ridewire.operators import decode as dc
@@ -13,7 +15,10 @@ from ridewire.sources.tables import read_table
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _no_python(plan: str) -> bool:
