@@ -54,7 +54,7 @@ def tip_model(trips: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
     assembler = VectorAssembler(inputCols=["fare", "dist", "secs", "sur", "tax", "tolls",
                                            "hour", "dow", "pin", "din"],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5,
                        lossType="absolute", seed=seed, stepSize=0.2)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(test).select("src_partition", "src_offset", "tip_amount",
@@ -82,7 +82,7 @@ def duration_model(trips: DataFrame, seed: int = 11) -> tuple[DataFrame, dict]:
     train, test = _held_out(feats)
     assembler = VectorAssembler(inputCols=["dist", "hour", "dow", "cx", "cy"],
                                 outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5,
                        lossType="absolute", seed=seed, stepSize=0.2)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(test).select("src_partition", "src_offset", "trip_time_in_secs",
