@@ -104,16 +104,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-7,
     if n == 0:
         return spark.createDataFrame([], "node int, rank double")
     teleport = (1 - damping) / n
+    # A zero-probability self-link per node makes every node appear in each step's
+    # grouped sum, so a step is one join and one aggregate, with no join back to nodes.
+    links = cut_lineage(probs.unionByName(
+        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                     F.lit(0.0).alias("p"))).repartition(parts, "src"))
     x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
     done = 0
     while done < max_iter:
         nxt = x
         for _ in range(block):
-            flow = (probs.join(nxt.select(F.col("node").alias("src"), F.col("x").alias("r")), "src")
-                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("flow")))
-            nxt = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
-                   .select("node", (F.lit(teleport) + damping * F.coalesce("flow", F.lit(0.0)))
-                           .alias("x")))
+            nxt = (links.join(nxt.select(F.col("node").alias("src"), F.col("x").alias("r")), "src")
+                   .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("flow"))
+                   .select(F.col("dst").alias("node"),
+                           (F.lit(teleport) + damping * F.col("flow")).alias("x")))
         nxt = cut_lineage(nxt)
         done += block
         change = (nxt.join(x.select("node", F.col("x").alias("old")), "node")
