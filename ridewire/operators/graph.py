@@ -53,6 +53,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge points at a root (no edge's lower end is the upper end of
+    another edge).  A star forest is left unchanged by both star steps, so it is the
+    final labelling."""
+    inner = edges.join(edges.select(F.col("hi").alias("lo")), "lo", "left_semi")
+    return inner.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "cell",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -62,15 +70,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "ce
     around its smallest node in O(log^2 n) rounds.  ``edges`` has columns (hi, lo).
     """
     current = cut_lineage(edges.select("hi", "lo"))
-    size = current.count()
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        nxt_size = nxt.count()
-        # both edge sets are distinct, so equal sizes and containment mean equality
-        changed = nxt_size != size or not nxt.exceptAll(current).isEmpty()
-        current, size = nxt, nxt_size
-        if not changed:
+        if _is_star_forest(current):
             break
+        current = cut_lineage(_small_star(_large_star(current)))
     labels = current.select(F.col("hi").alias("_n"), F.col("lo").alias("_label"))
     out = nodes.join(labels, nodes[node_col] == labels["_n"], "left")
     return out.withColumn("component", F.coalesce("_label", F.col(node_col))).drop("_n", "_label")
