@@ -118,3 +118,52 @@ def test_page_rank_matches_dense_solution(spark):
     r = r / r.sum()
     for v, i in idx.items():
         assert abs(got[v] - r[i]) <= 1e-6 * r[i]
+
+
+def test_busy_cell_regions_match_union_find_on_the_rides(spark, sf001):
+    import duckdb
+
+    from ridewire.plans import analytics_jobs as aj
+    from ridewire.plans.sql_parts import cell, in_box
+    counts = dict(duckdb.sql(
+        f"SELECT {cell('dropOffLon', 'dropOffLat')} c, count(*) FROM '{sf001}/trips.parquet' "
+        f"WHERE {in_box('dropOffLon', 'dropOffLat')} GROUP BY 1").fetchall())
+    busy = sorted(c for c, n in counts.items() if n >= 5)
+    labels = _components_brute(busy)
+    sizes, rides = {}, {}
+    for c in busy:
+        sizes[labels[c]] = sizes.get(labels[c], 0) + 1
+        rides[labels[c]] = rides.get(labels[c], 0) + counts[c]
+    want = sorted((c, counts[c], labels[c], sizes[labels[c]], rides[labels[c]]) for c in busy)
+    got = sorted(tuple(r) for r in aj.busy_cell_regions(spark, sf001).collect())
+    assert got == want and len(want) > 10
+
+
+def test_cell_flow_rank_matches_dense_power_iteration(spark, sf001):
+    import duckdb
+
+    from ridewire.plans import analytics_jobs as aj
+    from ridewire.plans.sql_parts import cell, in_box
+    flows = duckdb.sql(
+        f"SELECT {cell('pickUpLon', 'pickUpLat')} a, {cell('dropOffLon', 'dropOffLat')} b, "
+        f"count(*) w FROM '{sf001}/trips.parquet' WHERE {in_box('pickUpLon', 'pickUpLat')} "
+        f"AND {in_box('dropOffLon', 'dropOffLat')} GROUP BY 1, 2").fetchall()
+    nodes = sorted({a for a, _, _ in flows} | {b for _, b, _ in flows})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for a, b, c in flows:
+        w[idx[a], idx[b]] += c
+    out = w.sum(axis=1)
+    has_out = out > 0
+    p = w[has_out] / out[has_out][:, None]
+    r = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        nxt = 0.15 / n + 0.85 * (r[has_out] @ p + r[~has_out].sum() / n)
+        if np.max(np.abs(nxt - r) / nxt) < 1e-14:
+            r = nxt
+            break
+        r = nxt
+    got = {row["cell"]: row["rank"] for row in aj.cell_flow_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    assert all(abs(got[v] - r[i]) <= 1e-6 * r[i] for v, i in idx.items())
