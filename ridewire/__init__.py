@@ -9,7 +9,8 @@ DataFrame to DataFrame, so the same code serves batch tables and streams.
 Layout:
   functions/  column expressions: grid and geofence math, text and time parsing
   sources/    topic, CSV-line and table readers and writers
-  operators/  decoding, enrichment, aggregation, ordered scans, graphs, sketches, models
+  operators/  decoding, enrichment, aggregation, ordered scans, event-time replay,
+              rankings, graphs, models
   plans/      named jobs over a folder of tables, each returning a DataFrame
   streaming/  Structured Streaming jobs with checkpoints and exactly-once sinks
 """

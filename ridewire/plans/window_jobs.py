@@ -1,8 +1,10 @@
-"""Named jobs over ride sequences: event-time windows, lateness, changelogs, gaps, shifts.
+"""Named jobs over ride sequences: event-time windows, lateness, changelogs, gaps,
+shifts, and rankings emitted when they change.
 
 The windowed jobs replay the ride stream in arrival order with an exact per-row
 watermark (see ``operators.event_time``), so the emitted windows equal what the stream
-emits however it is split into batches.
+emits however it is split into batches.  The rankings re-evaluate per minute of
+arrivals (see ``operators.rankings``).  Beside the jobs are DuckDB reference queries.
 """
 
 from __future__ import annotations
