@@ -329,3 +329,15 @@ def test_sliding_counts_stream_matches_batch_counts(spark, sf0001, scratch):
             .groupBy(F.window("t", "15 minutes", "5 minutes").alias("w"), "cell")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got and all(want.get(k) == v for k, v in got.items())
+
+
+def test_hourly_area_stream_appends_closed_hours(spark, sf0001, scratch):
+    trips_dir = os.path.join(scratch, "trips")
+    spark.read.parquet(f"{sf0001}/trips.parquet").coalesce(1).write.parquet(trips_dir)
+    out, ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "ckpt")
+    sj.run_to_end(sj.hourly_windows_stream(spark, trips_dir, out, ckpt, by="area",
+                                           delay="2 hours", available_now=True), 300)
+    hours = spark.read.parquet(out)
+    assert hours.columns == ["area", "hour_start", "rides", "avg_total"]
+    assert hours.count() > 0
+    assert hours.count() == hours.select("area", "hour_start").distinct().count()
