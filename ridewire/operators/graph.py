@@ -54,11 +54,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every edge points at a root (no edge's lower end is the upper end of
-    another edge).  A star forest is left unchanged by both star steps, so it is the
-    final labelling."""
-    inner = edges.join(edges.select(F.col("hi").alias("lo")), "lo", "left_semi")
-    return inner.isEmpty()
+    """Whether every upper end has one edge and that edge points at a root.
+
+    A star forest is left unchanged by both star steps, so it is the final labelling.
+    A node with two lower neighbours still joins two stars, even if both are roots.
+    """
+    inner = edges.join(edges.select(F.col("hi").alias("lo")), "lo", "left_semi").select("hi")
+    forked = edges.groupBy("hi").agg(F.count("*").alias("n")).filter("n > 1").select("hi")
+    return inner.unionByName(forked).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "cell",
@@ -67,13 +70,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "ce
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) turn each component into a star
-    around its smallest node in O(log^2 n) rounds.  ``edges`` has columns (hi, lo).
+    around its smallest node in O(log^2 n) rounds.  ``edges`` has columns (hi, lo) with
+    hi > lo.  Raises an error if the labels have not settled after ``max_rounds``.
     """
-    current = cut_lineage(edges.select("hi", "lo"))
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    current = cut_lineage(edges.select("hi", "lo").distinct())
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components not settled after {max_rounds} rounds")
         current = cut_lineage(_small_star(_large_star(current)))
+        rounds += 1
     labels = current.select(F.col("hi").alias("_n"), F.col("lo").alias("_label"))
     out = nodes.join(labels, nodes[node_col] == labels["_n"], "left")
     return out.withColumn("component", F.coalesce("_label", F.col(node_col))).drop("_n", "_label")
@@ -113,8 +119,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-7,
         nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                      F.lit(0.0).alias("p"))).repartition(parts, "src"))
     x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_iter:
+    done, change = 0, None
+    while change is None or change >= tol:
+        if done >= max_iter:
+            raise RuntimeError(f"ranks still change by {change} after {done} steps")
         nxt = x
         for _ in range(block):
             nxt = (links.join(nxt.select(F.col("node").alias("src"), F.col("x").alias("r")), "src")
@@ -126,7 +134,5 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-7,
         change = (nxt.join(x.select("node", F.col("x").alias("old")), "node")
                   .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0])
         x = nxt
-        if change is not None and change < tol:
-            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
