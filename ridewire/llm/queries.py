@@ -6,10 +6,12 @@ compact digests of what the operator found.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import near_duplicates, toxicity
+from ridewire.llm import fingerprints, mixing, near_duplicates, packing, toxicity
 from ridewire.sources.tables import read_table
 
 
@@ -39,3 +41,29 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), words=2)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of at most 4096 tokens.
+
+    The tokenizer file lies in the folder that ``TOKENIZER_DIR`` names on every machine.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_sequences(
+        packing.tokenized_pieces(read_table(spark, folder, "documents"), path))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a training mix of 150% of all words takes from every document.
+
+    Documents labelled as low quality have a quarter of the usual chance to be sampled.
+    """
+    quality = read_table(spark, folder, "labels").select(
+        "doc_id", F.when(F.col("quality") == 0, 0.25).otherwise(1.0).alias("weight"))
+    return mixing.mix_sources(read_table(spark, folder, "documents"), quality).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited text and to the next one."""
+    return fingerprints.compare_with_next(read_table(spark, folder, "documents"))
