@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import fingerprints, mixing, near_duplicates, packing, toxicity
+from ridewire.llm import fingerprints, mixing, near_duplicates, packing, secret_scan, toxicity
 from ridewire.sources.tables import read_table
 
 
@@ -67,3 +67,20 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited text and to the next one."""
     return fingerprints.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the three basic kinds, and all places found.
+
+    ``base_sha256`` digests the places of the basic kinds alone.
+    """
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda x: x["rule"] < len(secret_scan.BASE_RULES))
+    return found.select("doc_id", *[count(rule.kind) for rule in secret_scan.BASE_RULES],
+                        F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
