@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewire.llm.words import split_words, text_slices
+from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.operators.graph import connected_components
 from ridewire.session import cut_lineage
 
@@ -30,18 +30,11 @@ BANDS, BAND_ROWS = 42, 6
 PROBES = 4096
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """The finishing steps of SplitMix64: close inputs get unrelated outputs."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @cache
 def _probes() -> np.ndarray:
     """For each attempt and bin, the bin to borrow from."""
     n = 1 << BIN_BITS
-    return (_mix(np.arange(1, PROBES * n + 1, dtype=np.uint64)) >> np.uint64(64 - BIN_BITS)) \
+    return (mix(np.arange(1, PROBES * n + 1, dtype=np.uint64)) >> np.uint64(64 - BIN_BITS)) \
         .astype(np.int64).reshape(PROBES, n)
 
 
@@ -52,20 +45,20 @@ def shingle_sets(texts: pa.Array, words: int):
     text or one without words has the empty set.
     """
     split = split_words(texts)
-    hashes = _mix(split.type_hashes())[split.codes]
+    hashes = mix(split.type_hashes())[split.codes]
     n = len(hashes)
     rolled = np.zeros(max(n - words + 1, 0), np.uint64)
     for j in range(words):
-        rolled = _mix(rolled + np.uint64(j + 1)) + hashes[j:j + len(rolled)]
-    rolled = _mix(rolled)
+        rolled = mix(rolled + np.uint64(j + 1)) + hashes[j:j + len(rolled)]
+    rolled = mix(rolled)
     for start, end in zip(split.offsets[:-1], split.offsets[1:], strict=True):
         if end - start >= words:
             yield np.unique(rolled[start:end - words + 1])
         elif end > start:
             short = np.zeros(1, np.uint64)
             for j, h in enumerate(hashes[start:end]):
-                short = _mix(short + np.uint64(j + 1)) + h
-            yield _mix(short + np.uint64(end - start))
+                short = mix(short + np.uint64(j + 1)) + h
+            yield mix(short + np.uint64(end - start))
         else:
             yield np.zeros(0, np.uint64)
 
@@ -91,8 +84,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     rows = signature[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for j in range(BAND_ROWS):
-        key = _mix(key + np.uint64(1)) + rows[:, j]
-    return _mix(key).view(np.int64)
+        key = mix(key + np.uint64(1)) + rows[:, j]
+    return mix(key).view(np.int64)
 
 
 def _signatures(words: int):
@@ -102,7 +95,7 @@ def _signatures(words: int):
                 count, digest, keys = [], [], []
                 for shingles in shingle_sets(batch.column("text").slice(start, end - start), words):
                     count.append(len(shingles))
-                    low = np.bitwise_xor.reduce(_mix(shingles + np.uint64(7))) if len(shingles) else 0
+                    low = np.bitwise_xor.reduce(mix(shingles + np.uint64(7))) if len(shingles) else 0
                     total = shingles.sum(dtype=np.uint64)
                     digest.append(f"{int(total):016x}{int(low):016x}" if len(shingles) else None)
                     keys.append(band_keys(shingles) if len(shingles) else None)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import fingerprints, mixing, near_duplicates, packing, secret_scan, toxicity
+from ridewire.llm import fingerprints, language_model, mixing, near_duplicates, packing, secret_scan, toxicity
 from ridewire.sources.tables import read_table
 
 
@@ -84,3 +84,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda x: x["rule"] < len(secret_scan.BASE_RULES))
     return found.select("doc_id", *[count(rule.kind) for rule in secret_scan.BASE_RULES],
                         F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document beside its score under plain word counts.
+
+    Documents whose crc32(doc_id as text) is a multiple of 10 are held out of the counts.
+    """
+    learn = F.coalesce(_id_crc() % 10 != 0, F.lit(True))
+    scored = language_model.score_texts(read_table(spark, folder, "documents").withColumn("learn", learn))
+    return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")

@@ -19,6 +19,13 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 16 << 20
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """The finishing steps of SplitMix64: close inputs get unrelated outputs."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 @dataclass
 class Words:
     """``codes[offsets[i]:offsets[i + 1]]`` are the words of text i, as places in ``types``."""
