@@ -99,3 +99,29 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: tupl
     return whole.unionByName(split).select(
         "doc_id", "text_hash", "size", "source", "source_size", "target",
         (F.col("_epochs") * F.col("size") + F.col("_part")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents of a mix: one row for each time a document is taken.
+
+    ``mix`` is what ``mix_sources`` returned for ``docs``.  Where the mix takes only some words
+    of a document, its text ends after them.  Documents of which it takes none are left out.
+    """
+    taken = mix.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "taken") \
+        .withColumnsRenamed({"size": "_size", "taken": "_taken"})
+    names, key = docs.columns, ["_id", "_hash"]
+    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
+    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    if not taken.groupBy(*key).count().filter("count > 1").isEmpty():
+        # Equal rows are told apart by number, so that each gets one share.
+        taken = taken.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy("_taken")))
+        docs = docs.withColumn("_copy", F.row_number().over(
+            Window.partitionBy("doc_id", "_text_hash").orderBy(F.lit(0))))
+        match = match & (F.col("_copy") == F.col("_n"))
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    part = (F.col("_taken") % F.col("_size")).cast("int")
+    texts = F.concat(F.array_repeat("text", F.expr("_taken div _size").cast("int")),
+                     F.when(part > 0, F.array(F.array_join(F.slice(words, F.lit(1), part), "")))
+                     .otherwise(F.array().cast("array<string>")))
+    return (docs.join(taken.filter("_taken > 0"), match).withColumn("_texts", texts)
+            .select(*[F.col(c) for c in names if c != "text"], F.explode("_texts").alias("text")).select(*names))

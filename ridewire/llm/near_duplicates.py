@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.llm.words import mix, split_words, text_slices
@@ -25,8 +25,9 @@ from ridewire.operators.graph import connected_components
 from ridewire.session import cut_lineage
 
 BIN_BITS = 8
-#: Two documents with similarity 0.8 share one of 42 bands of 6 rows but for 3 in a million.
-BANDS, BAND_ROWS = 42, 6
+#: (bands, rows): two sets with similarity 0.8 share one of 42 bands of 6 rows but for 3 in a
+#: million.
+BANDS = (42, 6)
 PROBES = 4096
 
 
@@ -63,7 +64,7 @@ def shingle_sets(texts: pa.Array, words: int):
             yield np.zeros(0, np.uint64)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, shape: tuple[int, int] = BANDS) -> np.ndarray:
     """The keys of a non-empty shingle set's buckets, one for each band."""
     bins = (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))  # sorted, so a bin's first is its smallest
@@ -81,14 +82,14 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         donors[left[found]] = tried[hit.argmax(axis=0)[found], np.flatnonzero(found)]
         left, start, step = left[~found], start + step, step * 4
     signature[empty] = signature[donors]
-    rows = signature[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for j in range(BAND_ROWS):
+    rows = signature[:shape[0] * shape[1]].reshape(shape)
+    key = np.arange(shape[0], dtype=np.uint64)
+    for j in range(shape[1]):
         key = mix(key + np.uint64(1)) + rows[:, j]
     return mix(key).view(np.int64)
 
 
-def _signatures(words: int):
+def _signatures(words: int, shape: tuple[int, int]):
     def run(batches):
         for batch in batches:
             for start, end in text_slices(batch.column("text")):
@@ -98,7 +99,7 @@ def _signatures(words: int):
                     low = np.bitwise_xor.reduce(mix(shingles + np.uint64(7))) if len(shingles) else 0
                     total = shingles.sum(dtype=np.uint64)
                     digest.append(f"{int(total):016x}{int(low):016x}" if len(shingles) else None)
-                    keys.append(band_keys(shingles) if len(shingles) else None)
+                    keys.append(band_keys(shingles, shape) if len(shingles) else None)
                 yield pa.RecordBatch.from_pydict({
                     "node": batch.column("doc_id").slice(start, end - start),
                     "n_shingles": pa.array(count, pa.int64()),
@@ -154,18 +155,20 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("hi", "lo"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
+                          bands: tuple[int, int] = BANDS) -> DataFrame:
     """(doc_id, n_shingles, component_id): the group of every row of ``docs`` (doc_id, text).
 
     Documents are linked if their sets of ``words``-word shingles have a Jaccard similarity
     of at least ``percent`` hundredths; A-Z is folded.  ``component_id`` is the smallest
     doc_id reachable over links.  Texts without words link with nothing.  Rows that share a
     doc_id are one document; a row with a null doc_id is not linked and has a null group.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored.  ``bands`` sets the number of bands and their rows,
+    at most 256 in all; fewer bands cost less and miss more links near the limit.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = cut_lineage(texts.mapInArrow(
-        _signatures(words), "node long, n_shingles long, digest string, bands array<long>"))
+        _signatures(words, bands), "node long, n_shingles long, digest string, bands array<long>"))
     known = signatures.filter("node is not null and digest is not null")
     copies = known.groupBy("digest").agg(F.min("node").alias("first"))
     members = cut_lineage(signatures.select("node", "n_shingles", "digest")
@@ -201,3 +204,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return members.join(groups, "first", "left").select(
         F.col("node").alias("doc_id"), "n_shingles",
         F.coalesce("component", "first", "node").alias("component_id"))
+
+
+def keep_first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near duplicates: of each group, the document with the smallest id stays.
+
+    Rows that repeat an id are one document, of which one row stays: the one whose text has
+    the smallest hash.  Rows without an id all stay.  Columns are unchanged.
+    """
+    groups = cut_lineage(near_duplicate_groups(docs, words, percent))
+    gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    if groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return kept
+    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))) \
+        .orderBy(F.xxhash64("text"))
+    return kept.withColumn("_row", F.row_number().over(first)).filter("_row = 1 or doc_id is null").drop("_row")

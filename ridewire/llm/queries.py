@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.llm import fingerprints, language_model, mixing, near_duplicates, packing, secret_scan, toxicity
+from ridewire.llm import (
+    fingerprints,
+    language_model,
+    license_scan,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+)
 from ridewire.sources.tables import read_table
 
 
@@ -94,3 +105,19 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     learn = F.coalesce(_id_crc() % 10 != 0, F.lit(True))
     scored = language_model.score_texts(read_table(spark, folder, "documents").withColumn("learn", learn))
     return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every vector whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document names or quotes, if any, and how similar the wording is."""
+    return license_scan.scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that occurs in several documents, and which occurrences to remove."""
+    return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
