@@ -25,9 +25,9 @@ from ridewire.operators.graph import connected_components
 from ridewire.session import cut_lineage
 
 BIN_BITS = 8
-#: (bands, rows): two sets with similarity 0.8 share one of 42 bands of 6 rows but for 3 in a
+#: (bands, rows): two sets with similarity 0.8 share one of 32 bands of 5 rows but for 3 in a
 #: million.
-BANDS = (42, 6)
+BANDS = (32, 5)
 PROBES = 4096
 
 
@@ -180,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         .filter("_a != _b").select("band")
     buckets = cut_lineage(banded.join(shared, "band", "left_semi").distinct())
     candidates = buckets.select("node").distinct()
-    sets = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(candidates, "node", "left_semi")
+    sets = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(candidates.hint("shuffle_hash"), "node", "left_semi")
                        .mapInArrow(_full_sets(words), "node long, shingles array<long>"))
 
     same = members.filter("node != first").select(F.col("node").alias("hi"), F.col("first").alias("lo"))

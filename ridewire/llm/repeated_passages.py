@@ -28,6 +28,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 30, words: int = 5, perc
     """
     lines = (docs.filter("doc_id is not null")
              .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")))
+             .filter(F.length("col") >= 2 * min_words - 1)  # spares short lines the count
              .withColumn("n_words", F.regexp_count("col", F.lit(WORD)).cast("long"))
              .filter(F.col("n_words") >= min_words))
     lines = lines.select("doc_id", (F.col("pos") + 1).alias("line"), "n_words", F.col("col").alias("text"),
