@@ -7,6 +7,8 @@ by five), so a run is reproducible.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -109,10 +111,12 @@ def hotspot_clusters(trips: DataFrame, k: int = 8, seed: int = 5) -> DataFrame:
 
 
 def demand_forecast(trips: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Forecast each in-box cell's drop-offs in the hour after the data ends.
+    """Forecast each in-box cell's drop-offs in the hour after the last complete one.
 
-    The forecast blends the cell's count in the last hour with its mean count at the
-    same hour of day over the days seen: alpha * last + (1 - alpha) * seasonal mean.
+    The hour of the newest drop-off is still filling up, so it is the one to forecast and
+    its rides are not counted.  The forecast blends the cell's count in the last complete
+    hour with its mean count at the same hour of day over the days seen:
+    alpha * last + (1 - alpha) * seasonal mean.
     Hourly counts come from one grouped aggregate; the blend is a second, per cell.
     """
     drop = parse_ride_time("dropOffTime")
@@ -126,8 +130,9 @@ def demand_forecast(trips: DataFrame, smoothing: float = 0.5) -> DataFrame:
         return hourly.sparkSession.createDataFrame(
             [], "cell int, forecast_hour timestamp, last_hour_rides bigint, "
                 "seasonal_mean double, forecast double")
-    last = bounds["last"]
-    target = F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 HOUR")
+    last = bounds["last"] - timedelta(hours=1)
+    hourly = hourly.filter(F.col("hour") <= F.lit(last))
+    target = F.lit(bounds["last"]).cast("timestamp")
     days = max(1, int((last - bounds["first"]).total_seconds() // 86400) + 1)
     same_hour = hour_of_day("hour") == hour_of_day(target)
     per_cell = hourly.groupBy("cell").agg(

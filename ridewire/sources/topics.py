@@ -9,7 +9,9 @@ the format and options differ, so every operator works on either.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,23 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its path does not exist.  Other failures are raised,
+    so that a short storage fault is not taken for a first start."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  schema=None) -> DataFrame:
     """A stored topic as a stream; new files are picked up as they land."""
     if schema is None:
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception:
-            schema = TOPIC
+        stored = _if_present(lambda: spark.read.parquet(path))
+        schema = TOPIC if stored is None else stored.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -100,14 +111,14 @@ def save_positions(spark: SparkSession, positions: dict[int, int], path: str) ->
         "errorifexists").text(path)
 
 
-def load_positions(spark: SparkSession, path: str) -> dict[int, int]:
-    """Positions saved by ``save_positions``; empty if none were saved yet."""
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception:
-        return {}
+def load_positions(spark: SparkSession, path: str) -> dict[int, int] | None:
+    """Positions saved by ``save_positions``, or None if none were saved yet.  An empty
+    record is a record: the topic held no messages then."""
+    saved = _if_present(lambda: spark.read.text(path))
+    if saved is None:
+        return None
     positions: dict[int, int] = {}
-    for row in rows:
+    for row in saved.collect():
         positions.update({int(k): int(v) for k, v in json.loads(row["value"]).items()})
     return positions
 
@@ -124,14 +135,12 @@ def commit_positions(spark: SparkSession, root: str, positions: dict[int, int],
 
 def committed_positions(spark: SparkSession, root: str) -> tuple[dict[int, int], int]:
     """The newest commit under ``root`` and its number; ({}, -1) before the first."""
-    try:
-        commits = spark.read.text(root).select("commit").distinct().collect()
-    except Exception:
-        return {}, -1
+    saved = _if_present(lambda: spark.read.text(root))
+    commits = [] if saved is None else saved.select("commit").distinct().collect()
     if not commits:
         return {}, -1
     newest = max(int(r["commit"]) for r in commits)
-    return load_positions(spark, f"{root.rstrip('/')}/commit={newest:012d}"), newest
+    return load_positions(spark, f"{root.rstrip('/')}/commit={newest:012d}") or {}, newest
 
 
 def as_messages(df: DataFrame, value: Column) -> DataFrame:

@@ -10,6 +10,7 @@ with the checkpoint this gives exactly-once results.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -55,6 +56,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     write_once(df, _batch_path(root, batch_id), fmt)
 
 
+def row_lines(df: DataFrame) -> DataFrame:
+    """Every row as one JSON line, whole and with its nulls."""
+    return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row as a JSON line, from the tasks that hold them."""
+    def show(rows: Iterator) -> None:
+        for row in rows:
+            sys.stdout.write(row["line"] + "\n")
+        sys.stdout.flush()
+
+    row_lines(df).foreachPartition(show)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -73,7 +89,7 @@ def start_positions(spark: SparkSession, topic_path: str, checkpoint: str,
         return {}
     record = f"{checkpoint.rstrip('/')}-start-positions"
     positions = load_positions(spark, record)
-    if not positions:
+    if positions is None:
         positions = end_positions(spark.read.parquet(topic_path))
         save_positions(spark, positions, record)
     return positions
@@ -108,7 +124,7 @@ def enrichment_stream(spark: SparkSession, topic_path: str, output_topic: str,
                 "partition", "offset", "value", "reason")
             write_batch(rejects, quarantine, batch_id)
             if console:
-                enriched.show(20, truncate=False)
+                print_rows(enriched)
         finally:
             decoded.unpersist()
 
@@ -194,7 +210,10 @@ def raw_tap_stream(spark: SparkSession, topic_path: str, checkpoint: str,
     messages = from_positions(spark.readStream.schema(schema).parquet(topic_path), committed)
     tapped = ms.tap(messages)
     writer = tapped.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.format(sink)
+    if sink == "console":
+        writer = writer.foreachBatch(lambda batch, _: print_rows(batch))
+    else:
+        writer = writer.format(sink)
     if path:
         writer = writer.option("path", path)
     return _trigger(writer, available_now, interval).start()
@@ -207,7 +226,7 @@ def _csv_lines(spark: SparkSession, csv_folder: str) -> DataFrame:
     files = (spark.readStream.format("text").option("wholetext", "true").load(csv_folder)
              .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                      "value"))
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ridewire.functions.text import epoch_millis, parse_ride_time
+from ridewire.functions.text import decimal_float, epoch_millis, integer_of, parse_ride_time
 from ridewire.operators import decode as dc
 from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
@@ -112,6 +112,19 @@ def test_csv_line_validation(spark):
     assert "short" in out[3]["reason"] and "long" in out[4]["reason"]
 
 
+def test_numbers_before_a_line_break_are_rejected(spark):
+    texts = ["120", "120\n", "4.5\r", "300\r"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(integer_of("t")).collect()] == [120, None, None, None]
+    assert [r[0] for r in df.select(decimal_float("t")).collect()] == [120.0, None, None, None]
+    parts = ["A", "B", "2013-01-01 00:00:00", "2013-01-01 00:02:00", "300", *["1"] * 5, "CSH", *["1"] * 6]
+    lines = [",".join(parts) + "\r", ",".join(parts) + "\r\r", ",".join([*parts[:4], "300\r", *parts[5:]])]
+    table = spark.createDataFrame([("f.csv", i, x) for i, x in enumerate(lines)],
+                                  "file_name string, line_no bigint, line string")
+    assert [r["status"] for r in dc.parse_csv_lines(table).orderBy("line_no").collect()] == \
+        ["ok", "rejected", "rejected"]
+
+
 def test_ride_time_parse_is_exact_utc(spark):
     df = spark.createDataFrame([("2013-01-01 00:02:00",), ("2013-01-01T00:02:00",),
                                 ("2013-02-30 00:00:00",), ("2013-1-1 00:02:00",), (None,)], "t string")

@@ -96,6 +96,24 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_brute(cells)
 
 
+def test_small_layouts_match_union_find(spark):
+    # 300 random 12 x 12 layouts, far enough apart on the grid that none touch, and the
+    # smallest layout that has two roots joined by one cell.
+    rnd = random.Random(4)
+    cells = {1, 250, 251}
+    for layout in range(300):
+        corner = 250 * 20 * (layout // 15 + 1) + 16 * (layout % 15)
+        cells |= {corner + 250 * y + x for x in range(12) for y in range(12) if rnd.random() < 0.55}
+    nodes = spark.createDataFrame([(c,) for c in sorted(cells)], "cell int")
+    got = {r["cell"]: r["component"] for r in
+           gr.connected_components(nodes, gr.grid_neighbour_edges(nodes)).collect()}
+    for c in cells:
+        for beside in (c + 1, c + 250):
+            if beside in cells and (beside != c + 1 or beside % 250):
+                assert got[c] == got[beside]
+    assert all(got[c] <= c and got[got[c]] == got[c] for c in cells)
+
+
 def test_page_rank_matches_dense_solution(spark):
     rnd = random.Random(4)
     n = 60

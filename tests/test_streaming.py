@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -63,6 +64,20 @@ def test_latest_start_skips_history(spark, sf0001, scratch):
     assert sj.read_batches(spark, out).count() == good.count()
 
 
+def test_latest_start_on_an_empty_topic_can_restart(spark, sf0001, scratch):
+    topic, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    spark.read.parquet(f"{sf0001}/ride_messages.parquet").limit(0).write.parquet(topic)
+    assert sj.start_positions(spark, topic, ckpt) == sj.start_positions(spark, topic, ckpt) == {}
+
+
+def test_console_lines_are_whole(spark):
+    rows = [(i, "long value " * 5 + str(i)) for i in range(50)]
+    df = spark.createDataFrame([*rows, (50, None)], "id int, value string").repartition(3)
+    lines = {json.loads(r["line"])["id"]: json.loads(r["line"])["value"] for r in sj.row_lines(df).collect()}
+    assert lines == dict(rows) | {50: None}
+    sj.print_rows(df)
+
+
 def test_landing_stream_lands_each_position_once(spark, sf0001, scratch):
     topic = os.path.join(scratch, "topic")
     _split(spark.read.parquet(f"{sf0001}/ride_messages.parquet"), topic, 3)
