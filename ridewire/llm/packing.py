@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import cache
 
 import numpy as np
@@ -31,7 +32,7 @@ SHARD_PIECES = 20_000
 #: Weights of the residual tokens, documents and attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.01, 0.01)
 #: Word types whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Characters that a word can end in without changing the ids before them.
 CLOSING = ".,;:!?%$&*#"
 
@@ -48,12 +49,21 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        # Normalising and splitting cost more than the merges.  A word of lower-case ASCII
+        # letters needs neither, unless the tokenizer treats letters in a way of its own.
+        self._merge = self._tokenizer.model.tokenize
+        self._direct = all(self._tokenizer.encode(word, add_special_tokens=False).ids == [x.id for x in self._merge(word)]
+                           for word in ("a", "sample", "ofwords"))
 
     def _ids(self, parts: pa.Array) -> list[bytes]:
         names = parts.to_pylist()
         new = [name for name in names if name not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
             self._known, new = {}, names
+        if self._direct:
+            plain = [name for name in new if name.isascii() and name.isalpha() and name.islower()]
+            self._known.update((name, array("I", [x.id for x in self._merge(name)]).tobytes()) for name in plain)
+            new = [name for name in new if name not in self._known]
         coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self._known.update((name, np.array(x.ids, np.uint32).tobytes())
                            for name, x in zip(new, coded, strict=True))
