@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridewire.llm.words import split_words, text_slices
+from ridewire.llm.words import split_words, strings, text_slices
 from ridewire.session import cut_lineage
 
 #: Pieces that one task packs.
@@ -56,7 +56,7 @@ class WordTokenizer:
                            for word in ("a", "sample", "ofwords"))
 
     def _ids(self, parts: pa.Array) -> list[bytes]:
-        names = parts.to_pylist()
+        names = strings(parts).tolist()
         new = [name for name in names if name not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
             self._known, new = {}, names
@@ -78,7 +78,7 @@ class WordTokenizer:
         plain = pc.match_substring_regex(stems, "[A-Za-z0-9]$")
         stems = pc.if_else(plain, stems, words.types)
         closings = pa.array([w[len(s):] if len(w) > len(s) else "" for w, s in
-                             zip(words.types.to_pylist(), stems.to_pylist(), strict=True)], pa.string())
+                             zip(strings(words.types), strings(stems), strict=True)], pa.string())
         ids, starts, lengths = [], [], []
         for part in (stems.dictionary_encode(), closings.dictionary_encode()):
             found = self._ids(part.dictionary)

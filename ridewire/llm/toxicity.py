@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewire.llm.words import split_words, text_slices
+from ridewire.llm.words import split_words, strings, text_slices
 
 ORDER = 4  # characters in the longest sequence; four 16-bit characters fill one key
 DISCOUNT = 0.75
@@ -40,7 +40,7 @@ FIT_TEXTS = 20_000
 
 def _sequences(types: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the character sequences of each word type, and the type each belongs to."""
-    text = "".join([START * (ORDER - 1) + word + END for word in types.to_pylist()])
+    text = "".join([START * (ORDER - 1) + word + END for word in strings(types)])
     chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint16)
     at = np.flatnonzero(chars != ord(START))
     wide = chars.astype(np.uint64)

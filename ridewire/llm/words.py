@@ -26,6 +26,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def strings(values: pa.Array) -> np.ndarray:
+    """Arrow text as Python strings, several times faster than one scalar after another."""
+    return values.to_numpy(zero_copy_only=False).astype(object)
+
+
 @dataclass
 class Words:
     """``codes[offsets[i]:offsets[i + 1]]`` are the words of text i, as places in ``types``."""
@@ -36,8 +41,7 @@ class Words:
 
     def type_hashes(self) -> np.ndarray:
         """A 64-bit digest of each word type, the same on every machine."""
-        values = np.array(self.types.to_pylist() + [""], dtype=object)[:-1]
-        return pd.util.hash_array(values, categorize=False)
+        return pd.util.hash_array(strings(self.types), categorize=False)
 
     def owners(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
