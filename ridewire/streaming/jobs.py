@@ -3,9 +3,8 @@
 Each job reads a topic or table folder as a stream (Kafka in deployment, Spark's file
 source here), applies the same operators as the batch jobs, and writes with a
 checkpoint so that a restart resumes where it stopped.  Sinks written from
-``foreachBatch`` are keyed by batch id and overwrite that batch's folder, so a batch
-replayed after a failure replaces its own output instead of adding a copy: together
-with the checkpoint this gives exactly-once results.
+``foreachBatch`` are keyed by batch id, and a batch that is replayed after its commit is
+not written again.
 """
 
 from __future__ import annotations
