@@ -66,10 +66,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used between iterations of iterative jobs so that a lost executor recomputes at
-    most one iteration, and so that plans do not grow with the iteration count.
+    most one iteration, and so that plans do not grow with the iteration count.  The
+    planner knows a table's size: small ones are read by few tasks and joined without
+    a shuffle.  The tables stay until the owner of the folder clears it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
