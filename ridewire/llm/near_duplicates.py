@@ -7,7 +7,7 @@ documents that agree on a band meet in that band's bucket.
 
 A bucket never lists its pairs.  Every member gets one edge to a hub, so a bucket of n
 documents costs n - 1 edges, and every edge is confirmed on the full shingle sets.  Documents
-still in different groups meet again around other hubs, a random one for each bucket, until
+still in different groups meet again around other hubs, a few random ones for each bucket, until
 such a round confirms nothing new.  Documents with equal sets are one node from the start.
 """
 
@@ -29,6 +29,8 @@ BIN_BITS = 8
 #: million.
 BANDS = (32, 5)
 PROBES = 4096
+#: Hubs of a bucket in each turn after the first.
+HUBS = 4
 
 
 @cache
@@ -119,40 +121,40 @@ def _full_sets(words: int):
     return run
 
 
-def _hub_edges(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """One edge from each bucket member to the bucket's hub.
+def _hub_edges(buckets: DataFrame, groups: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Edges (hi, lo) from bucket members to hubs of their bucket, with both ends' groups.
 
     In the first turn the hub is the smallest node, which gives the same few edges in many
-    buckets.  Later turns look only at buckets that still hold several groups, and take the
-    node that is smallest after its bits are flipped by a random mask of the bucket.
+    buckets.  Later turns take ``HUBS`` hubs, each the node that is smallest after its bits are
+    flipped by a random mask of the bucket.  Buckets that hold a single group are done, as are
+    ends of one group and ends whose set sizes rule out the similarity.
     """
-    mask = F.lit(0).cast("long") if not turn else F.xxhash64("band", F.lit(turn))
-    if groups is not None:
-        buckets = buckets.join(groups, "node")
-        mixed = (buckets.groupBy("band").agg(F.min("component").alias("_a"),
-                                             F.max("component").alias("_b"))
-                 .filter("_a != _b").select("band"))
-        buckets = buckets.join(mixed, "band", "left_semi").select("band", "node")
-    hubs = buckets.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("_least")) \
-        .select("band", F.col("_least").bitwiseXOR(mask).alias("hub"))
-    edges = buckets.join(hubs, "band").filter("node != hub").select(
-        F.greatest("node", "hub").alias("hi"), F.least("node", "hub").alias("lo")).distinct()
-    if groups is None:
-        return edges
-    return (edges.join(groups.select(F.col("node").alias("hi"), F.col("component").alias("_hi")), "hi")
-            .join(groups.select(F.col("node").alias("lo"), F.col("component").alias("_lo")), "lo")
-            .filter("_hi != _lo").select("hi", "lo"))
+    masks = [F.xxhash64("band", F.lit(turn * HUBS + i)) for i in range(HUBS)] if turn \
+        else [F.lit(0).cast("long")]
+    members = buckets.select("band", "node").join(groups, "node")
+    hubs = (members.groupBy("band")
+            .agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
+                 *[F.min(F.col("node").bitwiseXOR(mask)).alias(f"_h{i}") for i, mask in enumerate(masks)])
+            .filter("_a != _b")
+            .select("band", F.explode(F.array_distinct(F.array(
+                *[F.col(f"_h{i}").bitwiseXOR(mask) for i, mask in enumerate(masks)]))).alias("hub")))
+    ends = groups.select(F.col("node").alias("hub"), F.col("component").alias("_to"),
+                         F.col("least").alias("_least"), F.col("most").alias("_most"))
+    return (members.join(hubs, "band").join(ends, "hub").filter("component != _to")
+            .filter(percent * F.greatest("least", "_least") <= 100 * F.least("most", "_most"))
+            .select(F.greatest("node", "hub").alias("hi"), F.least("node", "hub").alias("lo"),
+                    F.greatest("component", "_to").alias("upper"), F.least("component", "_to").alias("lower"))
+            .distinct())
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges with 100 * |A and B| >= percent * |A or B| on the full shingle sets."""
+    """Pairs of groups (hi, lo) with an edge of 100 * |A and B| >= percent * |A or B| on full sets."""
     upper = sets.select(F.col("node").alias("hi"), F.col("shingles").alias("_x"))
     lower = sets.select(F.col("node").alias("lo"), F.col("shingles").alias("_y"))
     both = F.size(F.array_intersect("_x", "_y"))
-    fits = percent * F.greatest(F.size("_x"), F.size("_y")) <= 100 * F.least(F.size("_x"), F.size("_y"))
-    return (edges.join(upper, "hi").join(lower, "lo").filter(fits)
+    return (edges.join(upper, "hi").join(lower, "lo")
             .filter(100 * both >= percent * (F.size("_x") + F.size("_y") - both))
-            .select("hi", "lo"))
+            .select(F.col("upper").alias("hi"), F.col("lower").alias("lo")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -175,28 +177,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                           .join(copies, "digest", "left").drop("digest"))
 
     banded = (known.join(copies, (known["digest"] == copies["digest"]) & (known["node"] == copies["first"]),
-                         "left_semi").select("node", F.explode("bands").alias("band")))
+                         "left_semi").select("node", "n_shingles", F.explode("bands").alias("band")))
     shared = banded.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")) \
         .filter("_a != _b").select("band")
-    buckets = cut_lineage(banded.join(shared, "band", "left_semi").distinct())
-    candidates = buckets.select("node").distinct()
-    sets = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(candidates.hint("shuffle_hash"), "node", "left_semi")
+    buckets = cut_lineage(banded.join(shared, "band", "left_semi"))
+    groups = cut_lineage(buckets.groupBy("node").agg(F.min("n_shingles").alias("least"),
+                                                     F.max("n_shingles").alias("most"))
+                         .withColumn("component", F.col("node")))
+    sets = cut_lineage(texts.withColumnRenamed("doc_id", "node")
+                       .join(groups.select("node").hint("shuffle_hash"), "node", "left_semi")
                        .mapInArrow(_full_sets(words), "node long, shingles array<long>"))
 
-    same = members.filter("node != first").select(F.col("node").alias("hi"), F.col("first").alias("lo"))
-    links = cut_lineage(_confirmed(_hub_edges(buckets, None, 0), sets, percent))
-    groups, turn, found = None, 0, True
-    while found:
+    turn, found = 0, True
+    while found or turn < 2:
+        links = cut_lineage(_confirmed(_hub_edges(buckets, groups, turn, percent), sets, percent))
+        found = not links.isEmpty()
+        if found:
+            groups = cut_lineage(connected_components(groups, links, "component"))
         turn += 1
-        groups = cut_lineage(connected_components(candidates, links, "node"))
-        more = cut_lineage(_confirmed(_hub_edges(buckets, groups, turn), sets, percent))
-        found = not more.isEmpty()
-        links = links.unionByName(more)
     # Rows that share an id may lie in several sets of copies, so ids are joined at the end.
     tied = members.groupBy("node").agg(F.min("first").alias("_a"), F.max("first").alias("_b")) \
         .filter("_a != _b")
     if not tied.isEmpty():
-        links = links.unionByName(same).distinct()
+        same = members.filter("node != first").select(F.col("node").alias("hi"), F.col("first").alias("lo"))
+        links = groups.filter("node != component").select(F.col("node").alias("hi"), F.col("component").alias("lo")) \
+            .unionByName(same)
         everyone = members.filter("node is not null").select("node").distinct()
         groups = connected_components(everyone, links, "node")
         members = members.withColumn("first", F.col("node"))
