@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -378,33 +379,37 @@ def last_position_stream(spark: SparkSession, trips_path: str, table: str, check
 CHANGELOG_SCHEMA = "is_add boolean, medallion string, countTotal bigint"
 
 
+#: Counts whose changelog rows are made at once.
+CHANGELOG_BLOCK = 100_000
+
+
 def _changelog_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                      ) -> Iterator[pd.DataFrame]:
-    """Per taxi: replay its new rows in arrival order and emit add/retract rows.
+    """Per taxi: the add and retract rows of its new rides.
 
-    The state is (count so far, whether the taxi was seen).  Rows arrive in pandas
-    chunks; each chunk is processed and emitted on its own, so a hot taxi never has to
-    fit in memory at once.  Rows of one batch are ordered by arrival within each chunk.
+    The state is (count so far, whether the taxi was seen).  The rows depend only on the
+    number of non-null totals and, for a new taxi, on whether its first ride by arrival has
+    one.  Both are gathered over all chunks before rows are made in blocks, so neither the
+    order of the rides nor the size of the chunks matters, and a hot taxi stays in memory
+    bounds.
     """
     count, seen = state.get if state.exists else (0, False)
-    medallion = key[0]
+    order, totals, first = ["arrival_time", "src_partition", "src_offset"], 0, None
     for chunk in batches:
-        chunk = chunk.sort_values(["arrival_time", "src_partition", "src_offset"], kind="stable")
-        adds, values = [], []
-        for has_total in chunk["total"].notna().tolist():
-            if not seen:
-                seen = True
-                count = 1 if has_total else 0
-                adds.append(True)
-                values.append(count)
-            elif has_total:
-                adds += [False, True]
-                values += [count, count + 1]
-                count += 1
-        if values:
-            yield pd.DataFrame({"is_add": adds, "medallion": [medallion] * len(values),
-                                "countTotal": values})
-    state.update((count, seen))
+        totals += int(chunk["has_total"].sum())
+        if not seen and len(chunk):
+            first = pd.concat([part.sort_values(order, na_position="first").head(1)
+                               for part in (first, chunk) if part is not None])
+    last = count + totals
+    if not seen and first is not None:
+        first = first.sort_values(order, na_position="first")
+        count, seen = int(first["has_total"].iloc[0]), True
+        yield pd.DataFrame({"is_add": [True], "medallion": [key[0]], "countTotal": [count]})
+    for start in range(count, last, CHANGELOG_BLOCK):
+        old = np.arange(start, min(start + CHANGELOG_BLOCK, last))
+        yield pd.DataFrame({"is_add": np.tile([False, True], len(old)), "medallion": key[0],
+                            "countTotal": np.column_stack([old, old + 1]).ravel()})
+    state.update((last, seen))
 
 
 def changelog_stream(spark: SparkSession, trips_path: str, output: str, checkpoint: str,
@@ -419,8 +424,9 @@ def changelog_stream(spark: SparkSession, trips_path: str, output: str, checkpoi
     reader = spark.readStream.schema(spark.read.parquet(trips_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rides = reader.parquet(trips_path).select("medallion", "total", "arrival_time",
-                                              "src_partition", "src_offset")
+    rides = reader.parquet(trips_path).select(
+        "medallion", F.col("total").isNotNull().alias("has_total"), "arrival_time",
+        "src_partition", "src_offset")
     changes = rides.groupBy("medallion").applyInPandasWithState(
         _changelog_state, CHANGELOG_SCHEMA, "count long, seen boolean", "append",
         GroupStateTimeout.NoTimeout)

@@ -7,6 +7,7 @@ import json
 import os
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,31 @@ def test_changelog_stream_trace(spark, scratch):
     assert batch == want
 
 
+class _State:
+    """Stands in for Spark's group state."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+@pytest.mark.parametrize("turn", [1, -1])
+def test_changelog_does_not_depend_on_chunks_or_row_order(size, turn):
+    rides = pd.DataFrame({"has_total": [False, True, True, False, True],
+                          "arrival_time": pd.date_range("2026-02-02", periods=5, freq="min"),
+                          "src_partition": 0, "src_offset": range(5)})[::turn]
+    state = _State()
+    rows = []
+    for batch in (rides, rides):
+        chunks = (batch[i:i + size] for i in range(0, len(batch), size))
+        for part in sj._changelog_state(("a",), chunks, state):
+            rows += part[["is_add", "countTotal"]].itertuples(index=False, name=None)
+    assert rows == [(True, 0)] + [row for n in range(6) for row in ((False, n), (True, n + 1))]
+    assert state.get == (6, True)
+
+
 def test_window_stream_trace(spark, scratch):
     folder = _trace_folder(spark, scratch)
     out, ckpt = os.path.join(scratch, "win"), os.path.join(scratch, "ckpt")
@@ -319,10 +345,16 @@ def test_sql_functions_work_on_a_stream(spark, sf0001, scratch):
 
 def test_consumer_commits_resume_after_positions(spark, sf0001, scratch):
     commits = os.path.join(scratch, "commits")
-    first = tj.consume_from_committed(spark, sf0001, commits).count()
-    second = tj.consume_from_committed(spark, sf0001, commits).count()
-    assert first == spark.read.parquet(f"{sf0001}/ride_messages.parquet").count()
-    assert second == 0
+    counts = []
+
+    def fail(read):
+        raise ValueError("not processed")
+
+    with pytest.raises(ValueError, match="not processed"):
+        tj.consume_from_committed(spark, sf0001, commits, fail)
+    for _ in range(2):
+        tj.consume_from_committed(spark, sf0001, commits, lambda read: counts.append(read.count()))
+    assert counts == [spark.read.parquet(f"{sf0001}/ride_messages.parquet").count(), 0]
 
 
 def test_sliding_counts_stream_matches_batch_counts(spark, sf0001, scratch):
