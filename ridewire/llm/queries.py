@@ -119,5 +119,5 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that occurs in several documents, and which occurrences to remove."""
+    """Every passage that occurs in several documents, and which occurrences to remove."""
     return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))

@@ -1,46 +1,211 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
+"""Passages that repeat across documents: equal runs of words, and paragraphs of similar wording.
 
-A paragraph is a line of text.  Paragraphs with equal wording are one node; different ones
-meet in the buckets of 20 bands of 5 rows, which two paragraphs with similarity 0.8 miss once
-in three thousand pairs, and are linked after an exact comparison of their shingle sets.  The
-first occurrence of each linked group stays and the others can be removed.
+Equal runs are found wherever they lie, also across lines or inside longer ones.  Of any
+``min_words`` words in a row, the short run with the smallest hash is an anchor, so two equal
+passages have an anchor in common.  Around shared anchors every window of ``min_words`` words is
+compared by its digest, and windows that follow each other are joined to passages.  No pairs of
+documents are listed, so the work grows with the words and not with the copies.
+
+Edited copies are found by MinHash banding of paragraphs: long lines, and short lines in a row
+joined up to the next long or blank one.  Paragraphs meet in the buckets of 20 bands of 5 rows, which two paragraphs with similarity
+0.8 miss once in three thousand pairs, and are linked after an exact comparison of their shingle
+sets.  The first occurrence of each passage stays and the others can be removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.llm.near_duplicates import near_duplicate_groups
+from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.session import cut_lineage
 
 BANDS = (20, 5)
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Words of an anchor, at most.
+ANCHOR = 10
+PLACE = "doc_id long, version long, line long, start long, end long, n_words long"
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 30, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each occurrence of a paragraph that more than one document holds.
+def run_digests(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A digest of the ``n`` words from each place on, put together from runs of doubled length."""
+    def joined(a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+        return mix(a[:max(len(b) - length, 0)] + np.uint64(length)) + b[length:]
 
-    ``docs`` has doc_id and text.  Returned: doc_id, line (from 1), n_words, passage_id (the
-    same for all near copies), first_doc_id (the smallest id that holds it) and ``removed``,
-    false for the occurrences in that document.  Paragraphs of fewer than ``min_words`` words
-    are left alone, as are null texts and rows without an id.
-    """
-    lines = (docs.filter("doc_id is not null")
-             .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")))
-             .filter(F.length("col") >= 2 * min_words - 1)  # spares short lines the count
-             .withColumn("n_words", F.regexp_count("col", F.lit(WORD)).cast("long"))
-             .filter(F.col("n_words") >= min_words))
-    lines = lines.select("doc_id", (F.col("pos") + 1).alias("line"), "n_words", F.col("col").alias("text"),
-                         F.xxhash64("col").alias("node"))
-    places = cut_lineage(lines.drop("text"))
-    groups = near_duplicate_groups(lines.select(F.col("node").alias("doc_id"), "text"), words, percent, BANDS)
+    out, done, size = None, 0, 1
+    while True:
+        if n & size:
+            out, done = (hashes if out is None else joined(out, hashes, done)), done + size
+        if done == n:
+            return mix(out)
+        hashes, size = joined(hashes, hashes, size), 2 * size
+
+
+def _extreme(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest of the ``n`` values from each place on."""
+    done = 1
+    while done < n:
+        step = min(done, n - done)
+        values, done = pick(values[:-step], values[step:]), done + step
+    return values
+
+
+def _anchors(min_words: int):
+    """(doc_id, version, anchor, place) of all anchors."""
+    length = min(ANCHOR, min_words)
+    width = min_words - length + 1
+
+    def run(batches):
+        for batch in batches:
+            for start, end in text_slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                words = split_words(part.column("text"))
+                n = len(words.codes)
+                if n < min_words:
+                    continue
+                digests = run_digests(mix(words.type_hashes())[words.codes], length)
+                least = _extreme(digests, width, np.minimum)
+                edge = np.zeros(width - 1, np.uint64)
+                chosen = _extreme(np.concatenate([edge, least, edge]), width, np.maximum) == digests
+                owner = words.owners()
+                chosen &= owner[:n - length + 1] == owner[length - 1:]  # not from one text into the next
+                at = np.flatnonzero(chosen)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id").take(pa.array(owner[at])),
+                    "version": part.column("version").take(pa.array(owner[at])),
+                    "anchor": digests[at].view(np.int64), "place": at - words.offsets[owner[at]]})
+    return run
+
+
+def _windows(min_words: int):
+    """The digest and place of every window of ``min_words`` words that holds a shared anchor."""
+    reach = min_words - min(ANCHOR, min_words)
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                words = split_words(row.column("text"))
+                digests = run_digests(mix(words.type_hashes())[words.codes], min_words)
+                places = np.asarray(row.column("places").flatten())
+                near = np.zeros(len(words.codes) + 1, np.int64)
+                np.add.at(near, np.maximum(places - reach, 0), 1)
+                np.add.at(near, places + 1, -1)
+                at = np.flatnonzero(np.cumsum(near)[:len(digests)])
+                letters = np.frombuffer(row.column("text")[0].as_py().encode("utf-32-le"), np.uint32)
+                inside = np.concatenate([[False], (letters != 32) & ((letters < 9) | (letters > 13)), [False]])
+                edges = np.flatnonzero(inside[1:] != inside[:-1])
+                first, last = edges[::2][at], edges[1::2][at + min_words - 1]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.repeat(row.column("doc_id")[0], len(at)),
+                    "version": pa.repeat(row.column("version")[0], len(at)),
+                    "line": np.searchsorted(np.flatnonzero(letters == 10), first) + 1,
+                    "start": first, "end": last, "place": at, "digest": digests[at].view(np.int64)})
+    return run
+
+
+def _joined(windows: DataFrame, *keys: str) -> DataFrame:
+    """``windows`` with ``_part``, the place where the unbroken row of windows around each starts."""
+    order = Window.partitionBy(*keys).orderBy("place")
+    fresh = F.col("place") - F.lag("place", 1, -2).over(order) > 1
+    return windows.withColumn("_fresh", F.when(fresh, F.col("place"))) \
+        .withColumn("_part", F.last("_fresh", ignorenulls=True).over(order)).drop("_fresh")
+
+
+def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Places of all runs of at least ``min_words`` words that several documents hold."""
+    anchors = cut_lineage(texts.mapInArrow(_anchors(min_words), "doc_id long, version long, anchor long, place long"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")) \
+        .filter("_a != _b").select("anchor")
+    places = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id", "version") \
+        .agg(F.collect_list("place").alias("places"))
+    windows = cut_lineage(texts.join(cut_lineage(places), ["doc_id", "version"]).mapInArrow(
+        _windows(min_words), "doc_id long, version long, line long, start long, end long, place long, digest long"))
+    first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "place")).alias("_first"),
+                                          F.max("doc_id").alias("_last")) \
+        .filter("_first.doc_id != _last").select("digest", "_first.*")
+    # A passage is named by its first occurrence, so copies of any part of it have its name.
+    first = _joined(first, "doc_id", "version").select(
+        "digest", F.col("doc_id").alias("first_doc_id"), F.xxhash64("doc_id", "version", "_part").alias("passage_id"))
+    found = _joined(windows.join(cut_lineage(first), "digest"), "doc_id", "version", "passage_id")
+    return found.groupBy("doc_id", "version", "passage_id", "first_doc_id", "_part").agg(
+        F.min("line").alias("line"), F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("place") - F.col("_part") + min_words).alias("n_words")).drop("_part")
+
+
+def _paragraphs(min_words: int):
+    """Lines of at least ``min_words`` words, and shorter lines in a row that have as many together."""
+    def pieces(text: str):
+        """(line, start, end, words); each word is in one piece."""
+        start = first = begin = end = total = 0
+        for line, piece in enumerate(text.split("\n"), 1):
+            n = len(WORD.findall(piece))
+            if total and not 0 < n < min_words:
+                yield first, begin, end, total
+                total = 0
+            if n >= min_words:
+                yield line, start, start + len(piece), n
+            elif n:
+                if not total:
+                    first, begin = line, start
+                end, total = start + len(piece), total + n
+            start += len(piece) + 1
+        if total:
+            yield first, begin, end, total
+
+    def run(batches):
+        for batch in batches:
+            for start, end in text_slices(batch.column("text")):
+                rows = []
+                for doc_id, version, text in zip(*[batch.column(c).slice(start, end - start).to_pylist()
+                                                   for c in ("doc_id", "version", "text")], strict=True):
+                    rows += [(doc_id, version, line, first, last, n, text[first:last])
+                             for line, first, last, n in pieces(text) if n >= min_words]
+                if rows:
+                    names = ("doc_id", "version", "line", "start", "end", "n_words", "text")
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows, strict=True), strict=True)))
+    return run
+
+
+def _similar_paragraphs(texts: DataFrame, min_words: int, words: int, percent: int) -> DataFrame:
+    """Places of all paragraphs that have a near copy in another document."""
+    pieces = texts.mapInArrow(_paragraphs(min_words), f"{PLACE}, text string").withColumn("node", F.xxhash64("text"))
+    places = cut_lineage(pieces.drop("text"))
+    groups = near_duplicate_groups(pieces.select(F.col("node").alias("doc_id"), "text"), words, percent, BANDS)
     # Copies of a paragraph share a node, so their group is the same on every row.
     groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("passage_id")) \
         .withColumnRenamed("doc_id", "node")
     found = cut_lineage(places.join(groups, "node").drop("node"))
     shared = found.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last")) \
         .filter("first_doc_id != _last").drop("_last")
-    return found.join(shared, "passage_id").select(
-        "doc_id", "line", "n_words", "passage_id", "first_doc_id",
-        (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))
+    return found.join(shared, "passage_id")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 30, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each occurrence of a passage that more than one document holds.
+
+    ``docs`` has doc_id and text.  A passage is a run of at least ``min_words`` equal words, A-Z
+    folded, whatever white space lies between them, or a paragraph of as many words whose set of
+    ``words``-word shingles is ``percent`` hundredths like another's.  Returned: doc_id, line (from
+    1) and start, where it begins, end (both in characters from 0, the end not included), n_words,
+    passage_id (the same for all copies), first_doc_id (the smallest id that holds it) and
+    ``removed``, false for the occurrences in that document.  Occurrences can overlap; one inside
+    another that says the same of it is left out.  Null texts and rows without an id have none.
+    """
+    texts = docs.filter("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    columns = ["doc_id", "version", "line", "start", "end", "n_words", "passage_id", "first_doc_id"]
+    found = _similar_paragraphs(texts, min_words, words, percent).select(*columns, F.lit(0).alias("_kind")) \
+        .unionByName(_equal_runs(texts, min_words).select(*columns, F.lit(1).alias("_kind"))) \
+        .withColumn("removed", F.col("doc_id") != F.col("first_doc_id"))
+    before = Window.partitionBy("doc_id", "version").orderBy("start", F.desc("end"), F.desc("removed"), "_kind") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    around = F.when(F.col("removed"), F.max(F.when(F.col("removed"), F.col("end"))).over(before)) \
+        .otherwise(F.max("end").over(before))
+    return found.withColumn("_around", around).filter("_around is null or _around < end").select(
+        "doc_id", "line", "start", "end", "n_words", "passage_id", "first_doc_id", "removed")

@@ -228,3 +228,26 @@ def test_licences_and_repeated_passages(spark, docs, empty):
     found = {(r.doc_id, r.line, r.first_doc_id, r.removed) for r in repeated_passages.repeated_passages(table).collect()}
     assert found == {(1, 2, 1, False), (2, 1, 1, True)}
     assert license_scan.scan_licences(empty).count() == repeated_passages.repeated_passages(empty).count() == 0
+
+
+def test_passages_across_and_inside_lines(spark):
+    """Made-up texts: one passage in short lines, inside a long line and, edited, in other lines."""
+    rng = random.Random(8)
+    passage = [f"shared{i}" for i in range(60)]
+    own = [[f"own{d}x{rng.randrange(10 ** 6)}" for _ in range(80)] for d in range(6)]
+    edited = [*passage[:45], "edited", *passage[46:]]
+    texts = {
+        1: "é😀 start\n\n" + "\n".join(" ".join(passage[i:i + 6]) for i in range(0, 60, 6)) + "\n" + " ".join(own[1]),
+        2: " ".join(own[2][:40] + [w.upper() for w in passage] + own[2][40:]),
+        3: " ".join(own[3]) + "\n" + "\n".join(" ".join(edited[i:i + 9]) for i in range(0, 60, 9)),
+        4: " ".join(own[4] + passage[:29]),
+        5: " ".join(own[5] + passage[30:]),
+    }
+    table = spark.createDataFrame([*texts.items(), (2, texts[2])], "doc_id long, text string")
+    found = repeated_passages.repeated_passages(table).collect()
+    covered = {(r.doc_id, w) for r in found for w in words(texts[r.doc_id][r.start:r.end])}
+    assert covered >= {(d, w) for d in (1, 2) for w in passage} | {(3, w) for w in edited}
+    assert covered >= {(5, w) for w in passage[30:]}
+    assert not any(w.startswith("own") for _, w in covered) and not any(d == 4 for d, _ in covered)
+    assert all(r.first_doc_id == 1 and r.removed == (r.doc_id != 1) for r in found)
+    assert {r.line for r in found if r.doc_id == 1} == {3}
