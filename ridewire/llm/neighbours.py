@@ -4,7 +4,9 @@ Vectors lie in posting lists around centroids.  A vector near the border of seve
 in each of them, so a search has to open fewer.  Centroids come from a sample that is halved
 again and again at its median, which keeps the lists even.  They fit in memory, and a graph
 that links each to its nearest ones finds the lists for a vector.  A query opens the lists
-whose centroids are not much farther than its nearest one.
+whose centroids are not much farther than its nearest one.  How many that takes depends on the
+table, so it is measured first: some queries are compared with every vector, and enough lists
+are opened to meet nearly all of their true neighbours.
 
 Long lists are cut into blocks, so that no task holds a whole list however common a vector is.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,9 +28,11 @@ SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 400, 4_096
 BLOCK_SIZE = 4_000
 #: A vector joins, and a query opens, the lists within this factor of the nearest centroid's
-#: distance, up to a number.
+#: distance, up to a number.  For queries these are the least values.
 JOIN_RATIO, JOIN_MOST = 1.1, 4
 OPEN_RATIO, OPEN_MOST = 1.6, 48
+#: Queries compared with every vector, and the part of their neighbours that each limit must allow.
+PROBES, ALLOWED = 100, 0.99
 DEGREE = 24
 
 
@@ -106,6 +111,49 @@ def _usable(vectors: DataFrame) -> DataFrame:
         .filter(F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0))
 
 
+def _opening(vectors: DataFrame, queries: DataFrame, graph: Broadcast, k: int) -> tuple[float, int]:
+    """The ratio and number of lists that let queries meet their true neighbours."""
+    probes = queries.select("vec_id", "embedding", F.xxhash64("vec_id").alias("_pick")).orderBy("_pick") \
+        .limit(PROBES).toArrow()
+    if not probes.num_rows:
+        return OPEN_RATIO, OPEN_MOST
+    asking, points = np.asarray(probes["vec_id"]), _matrix(probes["embedding"])
+
+    def nearest(batches):
+        """The nearest vectors of a partition to each probe, with the lists they are in."""
+        n, size = points.shape
+        score, ids, space = np.full((0, n), np.inf), np.zeros((0, n), np.int64), np.zeros((0, n, size))
+        for batch in batches:
+            own, rows = np.asarray(batch.column("vec_id")), _matrix(batch.column("embedding"))
+            far = (rows ** 2).sum(axis=1)[:, None] - 2 * rows @ points.T
+            far[own[:, None] == asking] = np.inf
+            best = np.argsort(far, axis=0)[:k]
+            score = np.concatenate([score, np.take_along_axis(far, best, axis=0)])
+            ids, space = np.concatenate([ids, own[best]]), np.concatenate([space, rows[best]])
+            best = np.argsort(score, axis=0)[:k]
+            score, ids = np.take_along_axis(score, best, axis=0), np.take_along_axis(ids, best, axis=0)
+            space = np.take_along_axis(space, best[:, :, None], axis=0)
+        place, probe = np.nonzero(score < np.inf)
+        if len(place):
+            found, far = graph.value.search(space[place, probe], JOIN_MOST)
+            lists = [row[near].tolist() for row, near in zip(found, far <= JOIN_RATIO * far[:, :1], strict=True)]
+            yield pa.RecordBatch.from_pydict({"probe": probe, "vec_id": ids[place, probe],
+                                              "score": score[place, probe], "lists": lists})
+
+    order = Window.partitionBy("probe").orderBy("score", "vec_id")
+    true = vectors.mapInArrow(nearest, "probe long, vec_id long, score double, lists array<long>") \
+        .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k).select("probe", "lists").collect()
+    if not true:
+        return OPEN_RATIO, OPEN_MOST
+    found, far = graph.value.search(points, len(graph.value.centroids))
+    place = np.argsort(found, axis=1)
+    probe = np.array([row["probe"] for row in true])
+    needed = np.array([place[row["probe"], row["lists"]].min() for row in true])
+    ratio = far[probe, needed] / np.maximum(far[probe, 0], np.finfo(float).tiny)
+    return (max(OPEN_RATIO, float(np.quantile(ratio, ALLOWED, method="higher"))),
+            max(OPEN_MOST, int(np.quantile(needed, ALLOWED, method="higher")) + 1))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest of ``vectors`` to each query.
 
@@ -154,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     number = F.element_at(F.array(*[F.lit(n) for n in blocks]), (F.col("list") + 1).cast("int"))
     postings = postings.withColumn("block", F.pmod(F.xxhash64("vec_id"), number)).drop("own")
-    asked = queries.mapInArrow(lists_for(OPEN_RATIO, max(OPEN_MOST, k + 1), own), dealt) \
+    ratio, most = _opening(vectors, queries, graph, k)
+    asked = queries.mapInArrow(lists_for(ratio, max(most, k + 1), own), dealt) \
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), (number - 1).cast("long")))).drop("own")
 
     def closest(own: pa.Table, asking: pa.Table) -> pa.Table:

@@ -202,6 +202,19 @@ def test_neighbours_find_nearly_all(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    space = np.random.default_rng(3).normal(size=(5000, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(space)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 25 = 0")).collect()
+    hits = 0
+    for query in range(0, 5000, 25):
+        far = ((space - space[query]) ** 2).sum(axis=1)
+        far[query] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(far)[:10].tolist()))
+    assert hits >= 0.95 * 2000
+
+
 def test_toxicity_recognises_unseen_inflections(spark, empty):
     rng = random.Random(2)
     # "grumsch" is an insult made up for the test.
