@@ -7,8 +7,12 @@ documents that agree on a band meet in that band's bucket.
 
 A bucket never lists its pairs.  Every member gets one edge to a hub, so a bucket of n
 documents costs n - 1 edges, and every edge is confirmed on the full shingle sets.  Documents
-still in different groups meet again around other hubs, a few random ones for each bucket, until
-such a round confirms nothing new.  Documents with equal sets are one node from the start.
+still in different groups meet again around other hubs, a few random ones for each bucket.  Documents
+with equal sets are one node from the start.
+
+Buckets that still hold several groups are searched exactly.  In small ones all pairs of
+different groups are compared.  In large ones, as of texts on one template, two documents are
+compared if they share one of their rarest shingles, which similar sets always do.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ BANDS = (32, 5)
 PROBES = 4096
 #: Hubs of a bucket in each turn after the first.
 HUBS = 4
+#: Turns with hubs, which leave few groups to the exact search.
+TURNS = 2
+#: Members of a bucket whose pairs are all compared.
+SMALL = 8
 
 
 @cache
@@ -140,7 +148,44 @@ def _hub_edges(buckets: DataFrame, groups: DataFrame, turn: int, percent: int) -
                 *[F.col(f"_h{i}").bitwiseXOR(mask) for i, mask in enumerate(masks)]))).alias("hub")))
     ends = groups.select(F.col("node").alias("hub"), F.col("component").alias("_to"),
                          F.col("least").alias("_least"), F.col("most").alias("_most"))
-    return (members.join(hubs, "band").join(ends, "hub").filter("component != _to")
+    return _possible(members.join(hubs, "band").join(ends, "hub"), percent)
+
+
+def _open_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (hi, lo) of different groups in one bucket that can be similar enough.
+
+    A set of n shingles shares at least percent * n / 100 with a similar one, so both have a
+    shingle in common among the others and one more, in any order of all shingles.  The order is
+    from rare to common.
+    """
+    members = buckets.select("band", "node").join(groups.select("node", "component"), "node")
+    several = members.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
+                                          F.count("*").alias("_n")).filter("_a != _b")
+    members = cut_lineage(members.join(several.select("band", "_n"), "band"))
+    crowded = members.filter(F.col("_n") > SMALL).select("node").distinct()
+    shingles = cut_lineage(sets.join(crowded, "node", "left_semi").select(
+        "node", F.xxhash64("shingles").alias("_set"), F.size("shingles").alias("_size"),
+        F.explode("shingles").alias("key")))
+    rare_first = Window.partitionBy("node", "_set").orderBy("_count", "key")
+    rare = (shingles.join(shingles.groupBy("key").agg(F.count("*").alias("_count")), "key")
+            .withColumn("_place", F.row_number().over(rare_first))
+            .filter((F.col("_count") > 1) & (100 * (F.col("_place") - 1) <= (100 - percent) * F.col("_size")))
+            .select("key", "node"))
+    keyed = cut_lineage(members.filter(F.col("_n") <= SMALL).select(F.col("band").alias("key"), "node")
+                        .unionByName(rare).distinct().join(groups, "node"))
+    # Of two groups one is not the largest, so that one's members need not meet each other.
+    largest = keyed.groupBy("key", "component").agg(F.count("*").alias("_n")).groupBy("key") \
+        .agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_groups")) \
+        .filter("_groups > 1").select("key", "_main")
+    asking = keyed.join(largest, "key").filter("component != _main").select(
+        "key", F.col("node").alias("hub"), F.col("component").alias("_to"), F.col("least").alias("_least"),
+        F.col("most").alias("_most"))
+    return _possible(keyed.join(asking, "key"), percent)
+
+
+def _possible(ends: DataFrame, percent: int) -> DataFrame:
+    """Edges of ``ends`` between different groups whose set sizes allow the similarity."""
+    return (ends.filter("component != _to")
             .filter(percent * F.greatest("least", "_least") <= 100 * F.least("most", "_most"))
             .select(F.greatest("node", "hub").alias("hi"), F.least("node", "hub").alias("lo"),
                     F.greatest("component", "_to").alias("upper"), F.least("component", "_to").alias("lower"))
@@ -188,13 +233,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
                        .join(groups.select("node").hint("shuffle_hash"), "node", "left_semi")
                        .mapInArrow(_full_sets(words), "node long, shingles array<long>"))
 
-    turn, found = 0, True
-    while found or turn < 2:
-        links = cut_lineage(_confirmed(_hub_edges(buckets, groups, turn, percent), sets, percent))
-        found = not links.isEmpty()
-        if found:
+    for turn in range(TURNS + 1):
+        edges = _hub_edges(buckets, groups, turn, percent) if turn < TURNS \
+            else _open_pairs(buckets, groups, sets, percent)
+        links = cut_lineage(_confirmed(edges, sets, percent))
+        if not links.isEmpty():
             groups = cut_lineage(connected_components(groups, links, "component"))
-        turn += 1
     # Rows that share an id may lie in several sets of copies, so ids are joined at the end.
     tied = members.groupBy("node").agg(F.min("first").alias("_a"), F.max("first").alias("_b")) \
         .filter("_a != _b")

@@ -92,6 +92,22 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def template_family() -> dict[int, str]:
+    """Made-up texts on one template, each just too different from the rest but for pairs of them."""
+    template = [f"form{i}" for i in range(151)]
+    return {i: " ".join(template + [f"pair{i // 2}x{j}" for j in range(4)] + [f"own{i}x{j}" for j in range(16)])
+            for i in range(400)}
+
+
+def test_similar_pairs_in_a_template_family(spark):
+    texts = template_family()
+    sets = {i: set(zip(words(t), words(t)[1:], strict=False)) for i, t in texts.items()}
+    assert all((100 * len(sets[0] & sets[i]) >= 80 * len(sets[0] | sets[i])) == (i == 1) for i in range(1, 400))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in texts}
+
+
 def test_secrets_match_plain_expressions(spark, empty):
     # Credentials below are made up for the test.
     texts = ["token=token:abcdefgh token=abc password = 'hunter22' é😀 API_KEY:\"zzzzzz1\" x",
