@@ -21,6 +21,7 @@ from ridewire.llm import (
     packing,
     repeated_passages,
     secret_scan,
+    shingle_join,
     toxicity,
 )
 from ridewire.sources.tables import read_table
@@ -121,3 +122,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that occurs in several documents, and which occurrences to remove."""
     return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document in an exact join of four-word shingle sets that are 85% alike."""
+    return shingle_join.similar_text_groups(read_table(spark, folder, "documents"), words=4, percent=85)
