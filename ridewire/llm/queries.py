@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.llm import (
+    clusters,
     fingerprints,
     language_model,
     license_scan,
@@ -24,6 +25,7 @@ from ridewire.llm import (
     shingle_join,
     toxicity,
 )
+from ridewire.session import cut_lineage
 from ridewire.sources.tables import read_table
 
 
@@ -127,3 +129,19 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document in an exact join of four-word shingle sets that are 85% alike."""
     return shingle_join.similar_text_groups(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every 64-component vector after five rounds with 40 centroids.
+
+    Components are taken in steps of 1/256.  ``cluster_inertia`` and ``inertia`` are the sums of the
+    squared distances in the vector's cluster and in all; ``centroid_sha256`` digests the centroid.
+    """
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", clusters.whole_numbers("embedding", 256).alias("vector"))
+    placed = cut_lineage(clusters.cluster_vectors(vectors, k=40, rounds=5, width=64, seed=2))
+    inertia = placed.groupBy("cluster").agg(
+        F.sum("distance").alias("cluster_inertia"),
+        F.sha2(F.array_join(F.any_value("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return (placed.join(F.broadcast(inertia), "cluster").crossJoin(inertia.agg(F.sum("cluster_inertia").alias("inertia")))
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
