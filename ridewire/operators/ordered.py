@@ -100,3 +100,30 @@ def with_neighbour(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
     filled = joined.withColumn("_n", F.coalesce("_local", "_carry"))
     return filled.select(*[c for c in ranged.columns],
                          *[F.col(f"_n.{v}").alias(prefix + v) for v in values])
+
+
+def with_numbers(df: DataFrame, order: Sequence[str], name: str, parts: int | None = None,
+                 drop_copies: bool = False) -> DataFrame:
+    """Number all rows from 0 in ``order``, without gaps and without one task seeing them all.
+
+    With ``drop_copies``, one of the rows that are equal in all of ``order`` stays; they lie in one
+    range partition anyway, so this needs no further shuffle.
+
+    Rows are range-partitioned and sorted, so each knows its place within its partition.  A row's
+    number is that place plus the rows of all earlier partitions, of which there is one count each.
+    The placed rows are stored first: range bounds come from a sample and must not change.
+    """
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *_cols(order))
+    if drop_copies:
+        copy = F.row_number().over(Window.partitionBy(*_cols(order)).orderBy(*_cols(order)))
+        placed = placed.withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
+    placed = placed.sortWithinPartitions(*_cols(order)).withColumn("_id", F.monotonically_increasing_id())
+    # The id holds the partition above 33 bits of place.
+    stored = cut_lineage(placed).withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_place", F.col("_id").bitwiseAND((1 << 33) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return stored.join(F.broadcast(starts), "_part").select(
+        (F.col("_start") + F.col("_place")).alias(name), *df.columns)
