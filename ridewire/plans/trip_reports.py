@@ -17,6 +17,8 @@ from ridewire.operators import enrich as en
 from ridewire.functions.text import parse_ride_time
 from ridewire.operators import trip_stats as ts
 from ridewire.plans.sql_parts import cell, centre_lat, centre_lon, in_box, ride_time
+from ridewire.session import run_folder
+from ridewire.sources.folders import write_whole
 from ridewire.sources.tables import read_table
 
 
@@ -399,25 +401,21 @@ def archive_trips_by_hour(spark: SparkSession, folder: str, out_path: str | None
                           ) -> DataFrame:
     """Write trips into Parquet folders by drop-off date and hour; report each folder.
 
-    Each run writes one new, complete version below ``out_path`` (a ``run=<id>``
-    folder), partitioned by drop_date and drop_hour, so rerunning never adds copies to
-    an earlier version and never deletes it: readers take the newest complete run.  A
-    rebalance before the write lets adaptive execution split a hot hour over several
-    tasks and merge small ones.  The report is read back from the written folders.
+    The archive at ``out_path`` is replaced as a whole once the new one is complete, so a rerun never
+    adds copies; the earlier one is kept in a hidden folder beside it.  Without ``out_path`` it is
+    written below the shared checkpoint folder.  A rebalance before the write lets adaptive execution
+    split a hot hour over several tasks and merge small ones.  The report is read back from the
+    written folders.
     """
-    import uuid
-
-    from ridewire.session import run_folder
-    path = (f"{out_path.rstrip('/')}/run={uuid.uuid4().hex}" if out_path
-            else run_folder(spark, "archive"))
+    path = out_path or run_folder(spark, "archive")
     trips = _trips(spark, folder)
     drop = parse_ride_time("dropOffTime")
     dated = trips.withColumn("drop_date", F.when(drop.isNotNull(),
                                                   F.to_date(F.substring("dropOffTime", 1, 10)))) \
         .withColumn("drop_hour", F.when(drop.isNotNull(),
                                         F.substring("dropOffTime", 12, 2).cast("int")))
-    (dated.hint("rebalance", "drop_date", "drop_hour")
-     .write.mode("errorifexists").partitionBy("drop_date", "drop_hour").parquet(path))
+    write_whole(dated.hint("rebalance", "drop_date", "drop_hour"), path, replace=True,
+                partition_by=("drop_date", "drop_hour"))
     written = spark.read.parquet(path)
     return (written.groupBy("drop_date", "drop_hour").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("drop_date").cast("date"), F.col("drop_hour").cast("int"), "rows"))

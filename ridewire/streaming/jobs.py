@@ -26,6 +26,7 @@ from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
 from ridewire.plans.topic_jobs import csv_json_messages, csv_ride_records, valid_csv_rides
 from ridewire.schemas import RIDE_FIELDS, TRIP_FIELDS
+from ridewire.sources.folders import write_whole
 from ridewire.sources.topics import end_positions, from_positions, load_positions, save_positions
 
 
@@ -33,27 +34,13 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` completed (Spark's job commit marker is present)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed there.
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows to its own folder under ``root``, exactly once.
 
-    A replayed micro-batch recomputes the same rows, so a committed folder is left as
-    it is.  An attempt that failed before its job commit left only temporary files,
-    which readers ignore, so the new attempt is added beside them; nothing is deleted.
+    A replayed batch recomputes the same rows, so a complete folder is left as it is; what a broken
+    attempt left is replaced.
     """
-    if not _committed(df.sparkSession, path):
-        df.write.mode("append").format(fmt).save(path)
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder under ``root``, exactly once."""
-    write_once(df, _batch_path(root, batch_id), fmt)
+    write_whole(df, _batch_path(root, batch_id), fmt)
 
 
 def row_lines(df: DataFrame) -> DataFrame:
@@ -296,7 +283,7 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
         old = spark.read.parquet(previous)
         kept = old.join(updates, old[key].eqNullSafe(updates[key]), "left_anti")
         merged = kept.unionByName(updates)
-    write_once(merged, f"{table.rstrip('/')}/version={batch_id}")
+    write_whole(merged, f"{table.rstrip('/')}/version={batch_id}")
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
@@ -569,8 +556,8 @@ def late_split_stream(spark: SparkSession, trips_path: str, on_time: str, late:
             top = staged.agg(F.max("event_time")).first()[0]
             seen = [t for t in (earlier, top) if t is not None]
             high = max(seen) if seen else None
-            write_once(spark.createDataFrame([(high,)], "high_water timestamp"),
-                       f"{record}/version={batch_id}")
+            write_whole(spark.createDataFrame([(high,)], "high_water timestamp"),
+                        f"{record}/version={batch_id}")
         finally:
             staged.unpersist()
 

@@ -286,18 +286,26 @@ def test_replayed_batch_is_written_once(spark, scratch):
     assert spark.read.parquet(root).count() == 2
 
 
-def test_archive_reruns_keep_earlier_versions(spark, sf0001, scratch):
+def test_archive_reruns_replace_the_same_folders(spark, sf0001, scratch):
     from ridewire.plans import trip_reports as tr
     out = os.path.join(scratch, "archive")
-    first = tr.archive_trips_by_hour(spark, sf0001, out)
-    second = tr.archive_trips_by_hour(spark, sf0001, out)
-    def key(r):
-        return (str(r["drop_date"]), str(r["drop_hour"]), r["rows"])
-    assert sorted(map(key, first.collect())) == sorted(map(key, second.collect()))
-    runs = [d for d in os.listdir(out) if d.startswith("run=")]
-    assert len(runs) == 2
-    total = spark.read.parquet(f"{sf0001}/trips.parquet").count()
-    assert sum(r["rows"] for r in second.collect()) == total
+    reports = [tr.archive_trips_by_hour(spark, sf0001, out).collect() for _ in range(2)]
+    assert sorted(map(str, reports[0])) == sorted(map(str, reports[1]))
+    stored = spark.read.parquet(f"{sf0001}/trips.parquet")
+    archived = spark.read.parquet(out)
+    assert archived.count() == stored.count() == sum(r["rows"] for r in reports[1])
+    assert set(archived.columns) == {*stored.columns, "drop_date", "drop_hour"}
+
+
+def test_half_committed_batch_ends_with_one_copy(spark, scratch):
+    """A commit that broke off after moving some files, but before its marker, is replaced by the replay."""
+    root, rows = os.path.join(scratch, "out"), spark.range(20).repartition(2)
+    sj.write_batch(rows, root, 0)
+    rows.limit(7).write.parquet(os.path.join(root, "batch_id=1"))
+    os.rename(os.path.join(root, "batch_id=1", "_SUCCESS"), os.path.join(root, "batch_id=1", "_gone"))
+    for _ in range(2):
+        sj.write_batch(rows, root, 1)
+    assert sorted(r["id"] for r in spark.read.parquet(root).filter("batch_id = 1").collect()) == list(range(20))
 
 
 def test_payload_stream_equals_batch(spark, sf0001, scratch):
