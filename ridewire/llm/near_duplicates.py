@@ -5,14 +5,10 @@ bits name a bin and the bin keeps its smallest hash.  Empty bins borrow from bin
 hash of the bin's number (optimal densification).  Rows of the signature form bands; two
 documents that agree on a band meet in that band's bucket.
 
-A bucket never lists its pairs.  Every member gets one edge to a hub, so a bucket of n
-documents costs n - 1 edges, and every edge is confirmed on the full shingle sets.  Documents
-still in different groups meet again around other hubs, a few random ones for each bucket.  Documents
-with equal sets are one node from the start.
-
-Buckets that still hold several groups are searched exactly.  In small ones all pairs of
-different groups are compared.  In large ones, as of texts on one template, two documents are
-compared if they share one of their rarest shingles, which similar sets always do.
+A bucket never lists its pairs.  Every member gets one edge to a hub, so a bucket of n documents costs
+n - 1 edges, and every edge is confirmed on the full shingle sets.  Members that are still in different
+groups are compared by their differences from the hub (see ``hubs``), which finds every pair of the
+bucket that is similar.  Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewire.llm.hubs import hub_pairs, similar_groups
 from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.operators.graph import connected_components
 from ridewire.session import cut_lineage
@@ -33,12 +30,6 @@ BIN_BITS = 8
 #: million.
 BANDS = (32, 5)
 PROBES = 4096
-#: Hubs of a bucket in each turn after the first.
-HUBS = 4
-#: Turns with hubs, which leave few groups to the exact search.
-TURNS = 2
-#: Members of a bucket whose pairs are all compared.
-SMALL = 8
 
 
 @cache
@@ -99,6 +90,14 @@ def band_keys(shingles: np.ndarray, shape: tuple[int, int] = BANDS) -> np.ndarra
     return mix(key).view(np.int64)
 
 
+def set_digest(shingles: np.ndarray) -> str | None:
+    """A digest that only equal sets share; none for an empty set."""
+    if not len(shingles):
+        return None
+    low = np.bitwise_xor.reduce(mix(shingles + np.uint64(7)))
+    return f"{len(shingles):x}-{int(shingles.sum(dtype=np.uint64)):016x}{int(low):016x}"
+
+
 def _signatures(words: int, shape: tuple[int, int]):
     def run(batches):
         for batch in batches:
@@ -106,12 +105,10 @@ def _signatures(words: int, shape: tuple[int, int]):
                 count, digest, keys = [], [], []
                 for shingles in shingle_sets(batch.column("text").slice(start, end - start), words):
                     count.append(len(shingles))
-                    low = np.bitwise_xor.reduce(mix(shingles + np.uint64(7))) if len(shingles) else 0
-                    total = shingles.sum(dtype=np.uint64)
-                    digest.append(f"{int(total):016x}{int(low):016x}" if len(shingles) else None)
+                    digest.append(set_digest(shingles))
                     keys.append(band_keys(shingles, shape) if len(shingles) else None)
                 yield pa.RecordBatch.from_pydict({
-                    "node": batch.column("doc_id").slice(start, end - start),
+                    "doc_id": batch.column("doc_id").slice(start, end - start),
                     "n_shingles": pa.array(count, pa.int64()),
                     "digest": pa.array(digest, pa.string()),
                     "bands": pa.array(keys, pa.list_(pa.int64()))})
@@ -122,84 +119,23 @@ def _full_sets(words: int):
     def run(batches):
         for batch in batches:
             for start, end in text_slices(batch.column("text")):
-                sets = shingle_sets(batch.column("text").slice(start, end - start), words)
+                sets = list(shingle_sets(batch.column("text").slice(start, end - start), words))
                 yield pa.RecordBatch.from_pydict({
-                    "node": batch.column("node").slice(start, end - start),
+                    "digest": pa.array([set_digest(s) for s in sets], pa.string()),
                     "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
     return run
 
 
-def _hub_edges(buckets: DataFrame, groups: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Edges (hi, lo) from bucket members to hubs of their bucket, with both ends' groups.
-
-    In the first turn the hub is the smallest node, which gives the same few edges in many
-    buckets.  Later turns take ``HUBS`` hubs, each the node that is smallest after its bits are
-    flipped by a random mask of the bucket.  Buckets that hold a single group are done, as are
-    ends of one group and ends whose set sizes rule out the similarity.
-    """
-    masks = [F.xxhash64("band", F.lit(turn * HUBS + i)) for i in range(HUBS)] if turn \
-        else [F.lit(0).cast("long")]
-    members = buckets.select("band", "node").join(groups, "node")
-    hubs = (members.groupBy("band")
-            .agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
-                 *[F.min(F.col("node").bitwiseXOR(mask)).alias(f"_h{i}") for i, mask in enumerate(masks)])
-            .filter("_a != _b")
-            .select("band", F.explode(F.array_distinct(F.array(
-                *[F.col(f"_h{i}").bitwiseXOR(mask) for i, mask in enumerate(masks)]))).alias("hub")))
-    ends = groups.select(F.col("node").alias("hub"), F.col("component").alias("_to"),
-                         F.col("least").alias("_least"), F.col("most").alias("_most"))
-    return _possible(members.join(hubs, "band").join(ends, "hub"), percent)
-
-
-def _open_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (hi, lo) of different groups in one bucket that can be similar enough.
-
-    A set of n shingles shares at least percent * n / 100 with a similar one, so both have a
-    shingle in common among the others and one more, in any order of all shingles.  The order is
-    from rare to common.
-    """
-    members = buckets.select("band", "node").join(groups.select("node", "component"), "node")
-    several = members.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b"),
-                                          F.count("*").alias("_n")).filter("_a != _b")
-    members = cut_lineage(members.join(several.select("band", "_n"), "band"))
-    crowded = members.filter(F.col("_n") > SMALL).select("node").distinct()
-    shingles = cut_lineage(sets.join(crowded, "node", "left_semi").select(
-        "node", F.xxhash64("shingles").alias("_set"), F.size("shingles").alias("_size"),
-        F.explode("shingles").alias("key")))
-    rare_first = Window.partitionBy("node", "_set").orderBy("_count", "key")
-    rare = (shingles.join(shingles.groupBy("key").agg(F.count("*").alias("_count")), "key")
-            .withColumn("_place", F.row_number().over(rare_first))
-            .filter((F.col("_count") > 1) & (100 * (F.col("_place") - 1) <= (100 - percent) * F.col("_size")))
-            .select("key", "node"))
-    keyed = cut_lineage(members.filter(F.col("_n") <= SMALL).select(F.col("band").alias("key"), "node")
-                        .unionByName(rare).distinct().join(groups, "node"))
-    # Of two groups one is not the largest, so that one's members need not meet each other.
-    largest = keyed.groupBy("key", "component").agg(F.count("*").alias("_n")).groupBy("key") \
-        .agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_groups")) \
-        .filter("_groups > 1").select("key", "_main")
-    asking = keyed.join(largest, "key").filter("component != _main").select(
-        "key", F.col("node").alias("hub"), F.col("component").alias("_to"), F.col("least").alias("_least"),
-        F.col("most").alias("_most"))
-    return _possible(keyed.join(asking, "key"), percent)
-
-
-def _possible(ends: DataFrame, percent: int) -> DataFrame:
-    """Edges of ``ends`` between different groups whose set sizes allow the similarity."""
-    return (ends.filter("component != _to")
-            .filter(percent * F.greatest("least", "_least") <= 100 * F.least("most", "_most"))
-            .select(F.greatest("node", "hub").alias("hi"), F.least("node", "hub").alias("lo"),
-                    F.greatest("component", "_to").alias("upper"), F.least("component", "_to").alias("lower"))
-            .distinct())
-
-
-def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups (hi, lo) with an edge of 100 * |A and B| >= percent * |A or B| on full sets."""
-    upper = sets.select(F.col("node").alias("hi"), F.col("shingles").alias("_x"))
-    lower = sets.select(F.col("node").alias("lo"), F.col("shingles").alias("_y"))
-    both = F.size(F.array_intersect("_x", "_y"))
-    return (edges.join(upper, "hi").join(lower, "lo")
-            .filter(100 * both >= percent * (F.size("_x") + F.size("_y") - both))
-            .select(F.col("upper").alias("hi"), F.col("lower").alias("lo")).distinct())
+def _one_group_per_id(found: DataFrame) -> DataFrame:
+    """``found`` (doc_id, component_id, ...) with the groups joined that rows of one id lie in."""
+    tied = cut_lineage(found.groupBy("doc_id").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("_hi"))
+                       .filter("lo != _hi").select("doc_id", "lo"))
+    if tied.isEmpty():
+        return found
+    edges = found.join(tied, "doc_id").filter("component_id != lo").select(F.col("component_id").alias("hi"), "lo")
+    groups = found.filter("component_id is not null").select("component_id").distinct()
+    labels = connected_components(groups, edges, "component_id")
+    return found.join(labels, "component_id", "left").withColumn("component_id", F.col("component")).drop("component")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -215,44 +151,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = cut_lineage(texts.mapInArrow(
-        _signatures(words, bands), "node long, n_shingles long, digest string, bands array<long>"))
-    known = signatures.filter("node is not null and digest is not null")
-    copies = known.groupBy("digest").agg(F.min("node").alias("first"))
-    members = cut_lineage(signatures.select("node", "n_shingles", "digest")
-                          .join(copies, "digest", "left").drop("digest"))
-
-    banded = (known.join(copies, (known["digest"] == copies["digest"]) & (known["node"] == copies["first"]),
-                         "left_semi").select("node", "n_shingles", F.explode("bands").alias("band")))
-    shared = banded.groupBy("band").agg(F.min("node").alias("_a"), F.max("node").alias("_b")) \
-        .filter("_a != _b").select("band")
-    buckets = cut_lineage(banded.join(shared, "band", "left_semi"))
-    groups = cut_lineage(buckets.groupBy("node").agg(F.min("n_shingles").alias("least"),
-                                                     F.max("n_shingles").alias("most"))
-                         .withColumn("component", F.col("node")))
-    sets = cut_lineage(texts.withColumnRenamed("doc_id", "node")
-                       .join(groups.select("node").hint("shuffle_hash"), "node", "left_semi")
-                       .mapInArrow(_full_sets(words), "node long, shingles array<long>"))
-
-    for turn in range(TURNS + 1):
-        edges = _hub_edges(buckets, groups, turn, percent) if turn < TURNS \
-            else _open_pairs(buckets, groups, sets, percent)
-        links = cut_lineage(_confirmed(edges, sets, percent))
-        if not links.isEmpty():
-            groups = cut_lineage(connected_components(groups, links, "component"))
-    # Rows that share an id may lie in several sets of copies, so ids are joined at the end.
-    tied = members.groupBy("node").agg(F.min("first").alias("_a"), F.max("first").alias("_b")) \
-        .filter("_a != _b")
-    if not tied.isEmpty():
-        same = members.filter("node != first").select(F.col("node").alias("hi"), F.col("first").alias("lo"))
-        links = groups.filter("node != component").select(F.col("node").alias("hi"), F.col("component").alias("lo")) \
-            .unionByName(same)
-        everyone = members.filter("node is not null").select("node").distinct()
-        groups = connected_components(everyone, links, "node")
-        members = members.withColumn("first", F.col("node"))
-    groups = groups.select(F.col("node").alias("first"), "component")
-    return members.join(groups, "first", "left").select(
-        F.col("node").alias("doc_id"), "n_shingles",
-        F.coalesce("component", "first", "node").alias("component_id"))
+        _signatures(words, bands), "doc_id long, n_shingles long, digest string, bands array<long>"))
+    known = signatures.filter("doc_id is not null and digest is not null")
+    sets = cut_lineage(known.groupBy("digest").agg(F.min("doc_id").alias("label"), F.any_value("bands").alias("bands"))
+                       .withColumn("node", F.monotonically_increasing_id()))
+
+    banded = sets.select("node", F.explode("bands").alias("token"))
+    shared = banded.groupBy("token").agg(F.count("*").alias("_n")).filter("_n > 1").select("token")
+    buckets = cut_lineage(banded.join(shared, "token", "left_semi"))
+    weights = buckets.groupBy("node").agg(F.count("*").alias("weight"))
+    pairs = hub_pairs(buckets.join(weights, "node"))
+    met = cut_lineage(sets.select("node", "digest", "label").join(weights, "node", "left_semi"))
+    full = cut_lineage(texts.join(met.select(F.col("label").alias("doc_id")), "doc_id", "left_semi")
+                       .mapInArrow(_full_sets(words), "digest string, shingles array<long>")
+                       .dropDuplicates(["digest"]).join(met.select("node", "digest"), "digest").drop("digest"))
+    groups = similar_groups(pairs, full, percent)
+
+    labels = sets.select("digest", "label", "node").join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    least = labels.groupBy("component").agg(F.min("label").alias("component_id"))
+    labels = labels.join(least, "component").select("digest", "component_id")
+    return _one_group_per_id(cut_lineage(signatures.select("doc_id", "n_shingles", "digest").join(labels, "digest", "left")
+                                         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
+                                             "component_id", "doc_id")).alias("component_id")))) \
+        .select("doc_id", "n_shingles", "component_id")
 
 
 def keep_first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -10,25 +10,20 @@ tokens.  The join uses several orders and keeps only what passes all of them:
 3. By two further hashes.  A pair whose first tokens are disjoint under either is dropped before
    the full sets are compared.
 
-Texts that meet at a token are never paired with each other.  Each is compared with one hub, the
-text with most such tokens for its length, which is usually the original of a family of copies.
-Texts around a hub that are still in different groups are told apart by how they differ from it:
-with D(x) for the tokens that only one of x and the hub has, x and y differ in
-|D(x)| + |D(y)| - 2 |D(x) and D(y)| tokens.  So they are similar only if both are so near to the
-hub that the nearest text is similar to them as well, or if they share rare differences, on which
-they are joined.  No similar pair is missed, and a family of n copies costs about n comparisons.
+Texts that meet at a token are compared with one of them only, and then by how they differ from it
+(see ``hubs``), so no similar pair is missed and a family of n copies costs about n comparisons.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewire.llm.near_duplicates import shingle_sets
+from ridewire.llm.hubs import hub_pairs, similar_groups
+from ridewire.llm.near_duplicates import set_digest, shingle_sets
 from ridewire.llm.words import mix, text_slices
-from ridewire.operators.graph import connected_components
 from ridewire.session import cut_lineage
 
 #: Seeds of the further orders under which a pair must share one of its first tokens.
@@ -45,13 +40,6 @@ def _in_heads(percent: int, size: int) -> int:
     return max(1, (100 - percent) * size // 100)
 
 
-def _digest(shingles: np.ndarray) -> str | None:
-    if not len(shingles):
-        return None
-    low = np.bitwise_xor.reduce(mix(shingles + np.uint64(7)))
-    return f"{len(shingles):x}-{int(shingles.sum(dtype=np.uint64)):016x}{int(low):016x}"
-
-
 def _heads(words: int, percent: int):
     """Per text: the digest of its set, the set's size, its head, and how many of the head's rarest
     tokens must hold one that it shares with a similar set."""
@@ -63,7 +51,7 @@ def _heads(words: int, percent: int):
                     n = len(shingles)
                     head = shingles[:n - _least(percent, n) + _in_heads(percent, n)]
                     sizes.append(n)
-                    digests.append(_digest(shingles))
+                    digests.append(set_digest(shingles))
                     heads.append(head.view(np.int64))
                     firsts.append(len(head) - _in_heads(percent, _least(percent, n)) + 1)
                 yield pa.RecordBatch.from_pydict({
@@ -81,7 +69,7 @@ def _full_sets(words: int, percent: int):
                 digests, sets, firsts = [], [], [[] for _ in ORDERS]
                 for shingles in shingle_sets(batch.column("text").slice(start, end - start), words):
                     n = len(shingles)
-                    digests.append(_digest(shingles))
+                    digests.append(set_digest(shingles))
                     sets.append(shingles.view(np.int64))
                     for seed, first in zip(ORDERS, firsts, strict=True):
                         order = np.argsort(mix(shingles ^ np.uint64(seed)))
@@ -107,81 +95,6 @@ def _meetings(sets: DataFrame) -> DataFrame:
     return placed.select("token", "node", (F.count("*").over(own) / F.col("size")).alias("weight"))
 
 
-def _sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the columns of both sets, named a_... and b_..."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}")
-                                         for c in sets.columns]), side)
-    return pairs
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar: first by the further orders, then on the full sets."""
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    total = F.size("a_shingles") + F.size("b_shingles")
-    near = F.lit(True)
-    for i in range(len(ORDERS)):
-        near = near & F.arrays_overlap(f"a_first{i}", f"b_first{i}")
-    return _sides(pairs, sets).filter(near).filter(100 * shared >= percent * (total - shared)).select("a", "b")
-
-
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (node, component) after joining the components that ``links`` (a, b) connect."""
-    ends = links
-    for side in ("a", "b"):
-        ends = ends.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")), side)
-    edges = cut_lineage(ends.select(F.greatest("_a", "_b").alias("hi"), F.least("_a", "_b").alias("lo"))
-                        .filter("hi != lo").distinct())
-    if edges.isEmpty():
-        return groups
-    return cut_lineage(connected_components(groups, edges, "component"))
-
-
-def _around_hubs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of texts around one hub that may be similar although they are in different groups.
-
-    ``pairs`` holds the hubs (a) and the texts around them (b).  With g(x) = (100 + percent) |D(x)| -
-    (100 - percent) |x|, texts x and y are similar exactly if g(x) + g(y) <= 2 (100 + percent)
-    |D(x) and D(y)|.  The first result pairs each text with the one of least g, which covers every
-    pair that needs no shared difference; the second holds pairs that share one early enough, rare
-    differences first.
-    """
-    around = pairs.join(groups.withColumnRenamed("node", "b"), "b")
-    several = around.groupBy("a").agg(F.min("component").alias("_x"), F.max("component").alias("_y")) \
-        .filter("_x != _y").select("a")
-    differs = F.concat(F.array_except("a_shingles", "b_shingles"), F.array_except("b_shingles", "a_shingles"))
-    members = _sides(around.join(several, "a"), sets.select("node", "shingles")).select(
-        F.col("a").alias("hub"), F.col("b").alias("node"), "component",
-        F.size("b_shingles").alias("_size"), differs.alias("_differs"))
-    members = cut_lineage(members.withColumn(
-        "g", (100 + percent) * F.size("_differs") - (100 - percent) * F.col("_size")))
-    least = members.groupBy("hub").agg(F.min(F.struct("g", "node")).alias("_least"))
-    nearest = members.join(least, "hub").filter("node != _least.node and g + _least.g <= 0") \
-        .select(F.col("node").alias("a"), F.col("_least.node").alias("b"))
-
-    tokens = members.join(least, "hub").select("hub", "node", "component", "g", F.col("_least.g").alias("_g"),
-                                               F.size("_differs").alias("_n"), F.explode("_differs").alias("token"))
-    counts = tokens.groupBy("hub", "token").agg(F.count("*").alias("_count"))
-    rare_first = Window.partitionBy("hub", "node").orderBy("_count", "token")
-    # At the first difference that two texts share, at most ``left`` shared ones are left in either.
-    left = (F.col("_n") - F.row_number().over(rare_first) + 1) * 2 * (100 + percent)
-    placed = cut_lineage(tokens.join(counts, ["hub", "token"]).withColumn("left", left)
-                         .filter("_count > 1 and left >= g + _g").select("hub", "token", "node", "component", "g", "left"))
-    # Keep only what can still meet a text of another group at this difference.
-    room = placed.groupBy("hub", "token").agg(
-        F.min("g").alias("_g"), F.max(F.col("left") - F.col("g")).alias("_room"),
-        F.min("component").alias("_x"), F.max("component").alias("_y")).filter("_x != _y")
-    placed = placed.join(room, ["hub", "token"]).filter("g + _g <= left and g <= _room")
-    one, other = (placed.select("hub", "token", *[F.col(c).alias(f"{side}_{c}") for c in
-                                                  ("node", "component", "g", "left")]) for side in ("a", "b"))
-    meets: Column = ((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
-                     & (F.col("a_g") + F.col("b_g") <= F.least("a_left", "b_left")))
-    together = one.join(other.withColumnsRenamed({"hub": "_hub", "token": "_token"}),
-                        (F.col("hub") == F.col("_hub")) & (F.col("token") == F.col("_token")) & meets)
-    return nearest, together.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-
-
 def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -200,9 +113,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
         F.any_value("first").alias("first")).withColumn("node", F.monotonically_increasing_id()))
 
     meetings = cut_lineage(_meetings(sets))
-    hubs = meetings.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("_hub"), F.count("*").alias("_n")) \
-        .filter("_n > 1").select("token", F.col("_hub.node").alias("a"))
-    pairs = cut_lineage(meetings.join(hubs, "token").select("a", F.col("node").alias("b")).filter("a != b").distinct())
+    pairs = hub_pairs(meetings)
     met = cut_lineage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
                       .join(sets.select("node", "digest"), "node"))
     wanted = found.join(met, "digest", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
@@ -210,10 +121,10 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
         _full_sets(words, percent), "digest string, shingles array<long>, "
         + ", ".join(f"first{i} array<long>" for i in range(len(ORDERS))))
         .dropDuplicates(["digest"]).join(met, "digest").drop("digest"))
-
-    groups = _joined(met.select("node", F.col("node").alias("component")), _similar(pairs, full, percent))
-    for close in _around_hubs(pairs, groups, full, percent):
-        groups = _joined(groups, _similar(close, full, percent))
+    near = F.lit(True)
+    for i in range(len(ORDERS)):
+        near = near & F.arrays_overlap(f"a_first{i}", f"b_first{i}")
+    groups = similar_groups(pairs, full, percent, near)
     labels = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labels.groupBy("component").agg(F.min("label").alias("component_id"))
     labels = labels.select("digest", "component").join(least, "component").drop("component")

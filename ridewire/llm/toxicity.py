@@ -28,7 +28,10 @@ from ridewire.llm.words import split_words, strings, text_slices
 
 ORDER = 4  # characters in the longest sequence; four 16-bit characters fill one key
 DISCOUNT = 0.75
-START, END = "\x02", "\x03"
+#: Codes around each word.  They lie among the surrogates, which no text holds.
+START, END = 0xDFFE, 0xDFFF
+#: Text bytes weighed at once, few enough for a worker that also holds the models.
+BLOCK_BYTES = 4 << 20
 #: Word log-likelihood ratios below a gate are taken for noise; fitting picks the gate.
 GATES = (0.5, 1.0, 2.0, 3.0, 4.5)
 #: Ratios above this say nothing more.
@@ -40,15 +43,21 @@ FIT_TEXTS = 20_000
 
 def _sequences(types: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the character sequences of each word type, and the type each belongs to."""
-    text = "".join([START * (ORDER - 1) + word + END for word in strings(types)])
-    chars = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint16)
-    at = np.flatnonzero(chars != ord(START))
-    wide = chars.astype(np.uint64)
+    words = strings(types)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    # Characters beyond 16 bits are rare; they share the codes of the surrogates below START.
+    letters = np.where(letters < 1 << 16, letters, 0xD800 + letters % (START - 0xD800))
+    owner = np.repeat(np.arange(len(words)), lengths + 1)
+    at = np.arange(len(owner)) + (ORDER - 1) * (owner + 1)  # each word follows its starts
+    chars = np.full(len(owner) + (ORDER - 1) * len(words), START, np.uint64)
+    ends = np.cumsum(lengths + 1) - 1
+    chars[at[ends]] = END
+    chars[np.delete(at, ends)] = letters
     keys = np.zeros(len(at), np.uint64)
     for back in range(ORDER - 1, -1, -1):
-        keys = (keys << np.uint64(16)) | wide[at - back]
-    ends = (chars[at] == ord(END)).astype(np.int64)
-    return keys, np.cumsum(ends) - ends
+        keys = (keys << np.uint64(16)) | chars[at - back]
+    return keys, owner
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray,
@@ -135,7 +144,7 @@ def _count_sequences(batches):
     """By fold, in how many toxic and ordinary texts' word types each sequence occurs."""
     for batch in batches:
         side = np.asarray(batch.column("fold")) * 2 + np.asarray(batch.column("toxic"))
-        for start, end in text_slices(batch.column("text")):
+        for start, end in text_slices(batch.column("text"), BLOCK_BYTES):
             words = split_words(batch.column("text").slice(start, end - start))
             n = len(words.types)
             if not n:
@@ -205,7 +214,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = FIT_TEXTS)
             folds = np.asarray(batch.column("fold"))
             for fold in np.unique(folds):
                 part = batch.filter(pa.array(folds == fold))
-                for start, end in text_slices(part.column("text")):
+                for start, end in text_slices(part.column("text"), BLOCK_BYTES):
                     evidence = others.value[fold].evidence(
                         part.column("text").slice(start, end - start), GATES)
                     yield pa.RecordBatch.from_pydict(
@@ -214,6 +223,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = FIT_TEXTS)
 
     schema = ", ".join(["toxic long", *(f"gate{i} double" for i in range(len(GATES)))])
     weighed = texts.mapInArrow(weigh, schema).toArrow()
+    others.unpersist()  # workers drop these models before they score texts
     toxic = np.asarray(weighed["toxic"]).astype(float)
     curves = [_logistic(np.asarray(weighed[f"gate{i}"]), toxic) for i in range(len(GATES))]
     best = min(range(len(GATES)), key=lambda i: curves[i][0])
@@ -232,7 +242,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicit
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = [shared.value.score(texts.slice(start, end - start))
-                 for start, end in text_slices(texts)]
+                 for start, end in text_slices(texts, BLOCK_BYTES)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
 
     return docs.withColumn(output, score("text"))

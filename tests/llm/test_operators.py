@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -246,6 +247,17 @@ def test_toxicity_recognises_unseen_inflections(spark, empty):
     assert toxicity.score_toxicity(new, blank).count() == 4
 
 
+def test_toxicity_takes_any_character(spark):
+    """Control characters and characters beyond 16 bits are letters like others, in labelled texts too."""
+    odd = ["\x02a\x03 b\x03\x03", "\U00020003\U00020003 c", "\x03", "plain words"]
+    docs = spark.createDataFrame([(i, odd[i % 4]) for i in range(40)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 1) as toxic"))
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
+    assert len(scores) == 40 and scores[1] > 0.5 > max(scores[0], scores[2], scores[3])
+    keys, owner = toxicity._sequences(pa.array(["a\x03", "", "é\U0001F600"]))
+    assert owner.tolist() == [0, 0, 0, 1, 2, 2, 2] and len(set(keys.tolist())) == 7
+
+
 def test_licences_and_repeated_passages(spark, docs, empty):
     passage = " ".join(f"shared{i}" for i in range(50))
     texts = [(1, f"Intro.\n{passage}"), (2, f"{passage} more\nLICENSED under the MIT license"), (3, "Nothing here"),
