@@ -4,8 +4,8 @@ A streaming engine decides lateness with the watermark it has seen so far: here,
 largest event time among rows that arrived earlier, minus an allowed delay D.  These
 functions compute, for a whole table in arrival order, exactly what a per-row
 watermark would have decided, so results do not depend on how the stream was cut into
-batches.  The running maximum is an ordered scan over range partitions (see
-``ordered``), so no task holds more than its share of the rows.
+batches.  The largest event time before each second of arrival comes from one maximum per
+second, so only rows that arrive within the same second are put in order.
 
 The live streaming form of the same jobs (``streaming.jobs``) uses Spark's own
 per-batch watermark.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridewire.functions.geo import grid_cell, in_box
 from ridewire.functions.text import parse_ride_time
-from ridewire.operators.ordered import range_buckets, with_prefix_max
+from ridewire.operators.ordered import with_max_so_far
 
 ARRIVAL_ORDER = ("arrival_time", "src_partition", "src_offset")
 _US = 1_000_000
@@ -31,8 +31,7 @@ def with_event_time(trips: DataFrame, keep: Sequence[str] | None = None,
     """Rows with a parseable drop-off, with ``event_time`` and ``_et_us`` (micros).
 
     Only the arrival-order columns and ``keep`` are carried on (all columns when
-    ``keep`` is None): the ordered scan materializes its input, so columns a job does
-    not need must be dropped before it rather than pruned after.
+    ``keep`` is None), so that rows are narrow when they are shuffled.
     """
     et = parse_ride_time(time_col)
     cols = trips.columns if keep is None else list(dict.fromkeys([*ARRIVAL_ORDER, *keep]))
@@ -40,13 +39,11 @@ def with_event_time(trips: DataFrame, keep: Sequence[str] | None = None,
             .withColumn("_et_us", F.unix_micros("event_time")))
 
 
-def with_seen_watermark(events: DataFrame, delay_secs: int,
-                        order: Sequence[str] = ARRIVAL_ORDER,
-                        buckets: int | None = None) -> DataFrame:
+def with_seen_watermark(events: DataFrame, delay_secs: int) -> DataFrame:
     """Add ``_wm_us``: the largest event time (micros) of earlier-arriving rows minus
-    the delay; null for the first row."""
-    ranged = range_buckets(events, [], list(order), buckets)
-    seen = with_prefix_max(ranged, [], list(order), "_et_us", "_seen_us")
+    the delay; null for the first row.  Rows are sorted by seconds of arrival."""
+    second = F.unix_seconds("arrival_time")
+    seen = with_max_so_far(events, [], F.floor(second / 3600), second, ARRIVAL_ORDER, "_et_us", "_seen_us")
     return seen.withColumn("_wm_us", F.col("_seen_us") - F.lit(delay_secs * _US))
 
 
@@ -173,5 +170,5 @@ def split_late(trips: DataFrame, delay_secs: int = 600, keep: Sequence[str] | No
         "src_partition", "src_offset", "event_time",
         F.timestamp_micros("_wm_us").alias("watermark"),
         F.expr("(_wm_us - _et_us) div 1000000").alias("lateness_secs"))
-    on_time = seen.filter(~is_late).drop("_et_us", "_seen_us", "_wm_us", "_bucket", "_tie")
+    on_time = seen.filter(~is_late).drop("_et_us", "_seen_us", "_wm_us")
     return on_time, late

@@ -102,6 +102,30 @@ def with_neighbour(ranged: DataFrame, keys: Sequence[str], order: Sequence[str],
                          *[F.col(f"_n.{v}").alias(prefix + v) for v in values])
 
 
+def with_max_so_far(df: DataFrame, keys: Sequence[str], wide: Column, narrow: Column, order: Sequence[str],
+                    value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` of the rows before each row in ``order`` within its keys.
+
+    For rows that a natural scale cuts into small pieces, such as seconds of arrival or blocks of
+    lines: ``narrow`` numbers the pieces and ``wide`` puts them into larger ones, both ascending with
+    ``order``.  Only the rows of one piece are sorted together.  What came before a piece is known
+    from the maxima of pieces, so nothing is stored and rows are shuffled once.  Null if nothing came
+    before.
+    """
+    rows = df.withColumn("_wide", wide).withColumn("_narrow", narrow)
+    earlier = (Window.unboundedPreceding, -1)
+    tops = rows.groupBy(*keys, "_wide", "_narrow").agg(F.max(value).alias("_top"))
+    before_wide = tops.groupBy(*keys, "_wide").agg(F.max("_top").alias("_top")).select(
+        *keys, "_wide", F.max("_top").over(Window.partitionBy(*keys).orderBy("_wide").rowsBetween(*earlier)).alias("_far"))
+    near = F.max("_top").over(Window.partitionBy(*keys, "_wide").orderBy("_narrow").rowsBetween(*earlier))
+    piece = [*keys, "_wide", "_narrow"]
+    before = tops.withColumn("_near", near).join(before_wide, [*keys, "_wide"]).select(
+        *piece, F.greatest("_near", "_far").alias("_before"))
+    own = F.max(value).over(Window.partitionBy(*piece).orderBy(*order).rowsBetween(*earlier))
+    return rows.withColumn("_own", own).join(before, piece).select(
+        *df.columns, F.greatest("_own", "_before").alias(out))
+
+
 def with_numbers(df: DataFrame, order: Sequence[str], name: str, parts: int | None = None,
                  drop_copies: bool = False) -> DataFrame:
     """Number all rows from 0 in ``order``, without gaps and without one task seeing them all.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewire.operators import graph as gr
-from ridewire.operators.ordered import range_buckets, with_neighbour, with_prefix_max
+from ridewire.operators.ordered import range_buckets, with_max_so_far, with_neighbour, with_prefix_max
 
 
 @pytest.fixture(scope="module")
@@ -185,3 +185,19 @@ def test_cell_flow_rank_matches_dense_power_iteration(spark, sf001):
     got = {row["cell"]: row["rank"] for row in aj.cell_flow_rank(spark, sf001).collect()}
     assert set(got) == set(nodes)
     assert all(abs(got[v] - r[i]) <= 1e-6 * r[i] for v, i in idx.items())
+
+
+def test_max_so_far_over_pieces(spark):
+    """Equal to a plain scan, with empty pieces, ties and a key that holds most rows."""
+    rng = random.Random(9)
+    rows = [("hot" if rng.random() < 0.8 else "cold", t, rng.choice([None, rng.randrange(1000)]))
+            for t in rng.sample(range(5000), 600)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(5)
+    got = with_max_so_far(df, ["k"], F.floor(F.col("t") / 1000), F.floor(F.col("t") / 50), ["t"], "v", "m")
+    want, top = [], {}
+    for k, t, v in sorted(rows, key=lambda r: r[1]):
+        want.append((k, t, v, top.get(k)))
+        if v is not None:
+            top[k] = max(v, top.get(k, v))
+    assert got.columns == ["k", "t", "v", "m"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
