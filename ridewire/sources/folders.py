@@ -29,6 +29,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def newest_number(spark: SparkSession, root: str, name: str, before: int | None = None) -> int | None:
+    """The largest n (below ``before``) with a complete folder ``name``=n in ``root``, or None."""
+    found, files = _files(spark, root)
+    if not files.exists(found):
+        return None
+    children = [child.getPath().getName() for child in files.listStatus(found)]
+    numbers = sorted((int(child.split("=", 1)[1]), child) for child in children if child.startswith(f"{name}="))
+    for number, child in reversed(numbers):
+        if (before is None or number < before) and is_complete(spark, f"{root.rstrip('/')}/{child}"):
+            return number
+    return None
+
+
 def _move(spark: SparkSession, old: str, new: str) -> None:
     source, files = _files(spark, old)
     target, _ = _files(spark, new)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewire.schemas import TOPIC
+from ridewire.sources.folders import newest_number
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -135,11 +136,9 @@ def commit_positions(spark: SparkSession, root: str, positions: dict[int, int],
 
 def committed_positions(spark: SparkSession, root: str) -> tuple[dict[int, int], int]:
     """The newest commit under ``root`` and its number; ({}, -1) before the first."""
-    saved = _if_present(lambda: spark.read.text(root))
-    commits = [] if saved is None else saved.select("commit").distinct().collect()
-    if not commits:
+    newest = newest_number(spark, root, "commit")
+    if newest is None:
         return {}, -1
-    newest = max(int(r["commit"]) for r in commits)
     return load_positions(spark, f"{root.rstrip('/')}/commit={newest:012d}") or {}, newest
 
 
@@ -150,6 +149,13 @@ def as_messages(df: DataFrame, value: Column) -> DataFrame:
                      value.cast("binary").alias("value"))
 
 
-def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
-    """Options of the Kafka sink for publishing ``as_messages`` output."""
-    return {"kafka.bootstrap.servers": servers, "topic": topic}
+def kafka_writer(servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A sink for the streaming jobs that publishes each batch's ``value`` column to a Kafka topic.
+
+    Needs the spark-sql-kafka package.  Kafka keeps no batch ids, so a batch that is replayed after a
+    failure can repeat messages.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        as_messages(batch, F.col("value")).write.format("kafka").option("kafka.bootstrap.servers", servers) \
+            .option("topic", topic).save()
+    return write

@@ -10,7 +10,7 @@ not written again.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,15 +19,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridewire.functions.geo import grid_cell, in_box
+from ridewire.functions.geo import grid_cell, in_box, register_sql_functions
 from ridewire.functions.text import parse_ride_time
 from ridewire.operators import decode as dc
 from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
 from ridewire.plans.topic_jobs import csv_json_messages, csv_ride_records, valid_csv_rides
 from ridewire.schemas import RIDE_FIELDS, TRIP_FIELDS
-from ridewire.sources.folders import write_whole
-from ridewire.sources.topics import end_positions, from_positions, load_positions, save_positions
+from ridewire.sources.folders import newest_number, write_whole
+from ridewire.sources.topics import (
+    commit_positions,
+    committed_positions,
+    end_positions,
+    from_positions,
+    load_positions,
+    next_positions,
+    save_positions,
+    stream_topic,
+)
+
+#: Where a stream's messages come from: a topic folder, or any streaming DataFrame of messages, such
+#: as that of ``kafka_stream``.
+Source = str | DataFrame
+#: Where rows go: a folder, or a function of (batch, batch id), such as that of ``kafka_writer``.
+Sink = str | Callable[[DataFrame, int], None]
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -43,6 +58,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     write_whole(df, _batch_path(root, batch_id), fmt)
 
 
+def _messages(spark: SparkSession, source: Source, max_files_per_trigger: int | None = None) -> DataFrame:
+    return source if isinstance(source, DataFrame) else stream_topic(spark, source, max_files_per_trigger)
+
+
+def send(df: DataFrame, sink: Sink, batch_id: int) -> None:
+    """Hand one micro-batch's rows to a sink."""
+    if callable(sink):
+        sink(df, batch_id)
+    else:
+        write_batch(df, sink, batch_id)
+
+
 def row_lines(df: DataFrame) -> DataFrame:
     """Every row as one JSON line, whole and with its nulls."""
     return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
@@ -63,27 +90,28 @@ def _trigger(writer, available_now: bool, interval: str):
         writer.trigger(processingTime=interval)
 
 
-def start_positions(spark: SparkSession, topic_path: str, checkpoint: str,
+def start_positions(spark: SparkSession, source: Source, checkpoint: str,
                     starting: str | dict[int, int] = "latest") -> dict[int, int]:
     """Where a new query starts reading: 'earliest', 'latest' or explicit positions.
 
     For 'latest' on a file topic, each partition's end at the first start is recorded
-    beside the checkpoint and reused on every restart, so the start never moves.
+    beside the checkpoint and reused on every restart, so the start never moves.  A
+    streaming DataFrame has its own start, such as Kafka's ``startingOffsets``.
     """
     if isinstance(starting, dict):
         return starting
-    if starting == "earliest":
+    if starting == "earliest" or isinstance(source, DataFrame):
         return {}
     record = f"{checkpoint.rstrip('/')}-start-positions"
     positions = load_positions(spark, record)
     if positions is None:
-        positions = end_positions(spark.read.parquet(topic_path))
+        positions = end_positions(spark.read.parquet(source))
         save_positions(spark, positions, record)
     return positions
 
 
-def enrichment_stream(spark: SparkSession, topic_path: str, output_topic: str,
-                      quarantine: str, checkpoint: str, starting="latest",
+def enrichment_stream(spark: SparkSession, source: Source, output_topic: Sink,
+                      quarantine: Sink, checkpoint: str, starting="latest",
                       available_now: bool = False, interval: str = "1 second",
                       console: bool = True, max_files_per_trigger: int | None = None,
                       run_time=None) -> StreamingQuery:
@@ -94,22 +122,18 @@ def enrichment_stream(spark: SparkSession, topic_path: str, output_topic: str,
     One decoded batch feeds three sinks, so it is persisted for the batch and released
     after.  Blank messages are dropped.
     """
-    positions = start_positions(spark, topic_path, checkpoint, starting)
-    schema = spark.read.parquet(topic_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    messages = from_positions(reader.parquet(topic_path), positions)
+    positions = start_positions(spark, source, checkpoint, starting)
+    messages = from_positions(_messages(spark, source, max_files_per_trigger), positions)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         decoded = dc.decode_trip_messages(batch).persist()
         try:
             good = decoded.filter(F.col("status") == dc.OK)
-            enriched = en.enrich_rides(good, run_time=run_time)
-            write_batch(en.to_json_messages(enriched), output_topic, batch_id)
+            enriched = en.insert_by_position(en.enrich_rides(good, run_time=run_time))
+            send(en.to_json_messages(enriched), output_topic, batch_id)
             rejects = decoded.filter(F.col("status") == dc.REJECTED).select(
                 "partition", "offset", "value", "reason")
-            write_batch(rejects, quarantine, batch_id)
+            send(rejects, quarantine, batch_id)
             if console:
                 print_rows(enriched)
         finally:
@@ -119,15 +143,11 @@ def enrichment_stream(spark: SparkSession, topic_path: str, output_topic: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def landing_stream(spark: SparkSession, topic_path: str, landed: str, quarantine: str,
+def landing_stream(spark: SparkSession, source: Source, landed: Sink, quarantine: Sink,
                    checkpoint: str, available_now: bool = False, interval: str = "1 second",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land the input topic as a typed ride table: good rows with their topic position,
     rejects to the quarantine with partition, offset, raw value and reason."""
-    schema = spark.read.parquet(topic_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         decoded = dc.decode_trip_messages(batch).persist()
@@ -136,37 +156,33 @@ def landing_stream(spark: SparkSession, topic_path: str, landed: str, quarantine
                 "partition", "offset", "ingest_time", *TRIP_FIELDS)
             bad = decoded.filter(F.col("status") == dc.REJECTED).select(
                 "partition", "offset", "value", "reason")
-            write_batch(good, landed, batch_id)
-            write_batch(bad, quarantine, batch_id)
+            send(good, landed, batch_id)
+            send(bad, quarantine, batch_id)
         finally:
             decoded.unpersist()
 
-    writer = reader.parquet(topic_path).writeStream.foreachBatch(land).option(
+    writer = _messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def payload_stream(spark: SparkSession, topic_path: str, rides: str, quarantine: str,
+def payload_stream(spark: SparkSession, source: Source, rides: Sink, quarantine: Sink,
                    checkpoint: str, available_now: bool = False, interval: str = "1 second",
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode the compact ride topic continuously (the stream never ends by itself):
     ride records to ``rides``, rejects with their reason to ``quarantine``."""
-    schema = spark.read.parquet(topic_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
     def decode(batch: DataFrame, batch_id: int) -> None:
         decoded = dc.decode_ride_payloads(batch).persist()
         try:
-            write_batch(decoded.filter(F.col("status") == dc.OK).select(
+            send(decoded.filter(F.col("status") == dc.OK).select(
                 "partition", "offset", *RIDE_FIELDS), rides, batch_id)
-            write_batch(decoded.filter(F.col("status") == dc.REJECTED).select(
+            send(decoded.filter(F.col("status") == dc.REJECTED).select(
                 "partition", "offset", "value", "reason"), quarantine, batch_id)
         finally:
             decoded.unpersist()
 
-    writer = reader.parquet(topic_path).writeStream.foreachBatch(decode).option(
+    writer = _messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(decode).option(
         "checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
@@ -186,23 +202,62 @@ def csv_ride_events(spark: SparkSession, csv_folder: str, delay: str = "0 second
     return rides.withWatermark("event_time", delay)
 
 
-def raw_tap_stream(spark: SparkSession, topic_path: str, checkpoint: str,
-                   sink: str = "console", path: str | None = None,
-                   committed: dict[int, int] | None = None,
-                   available_now: bool = False, interval: str = "1 second") -> StreamingQuery:
-    """Print (or store) every non-blank message of the topic as text, continuously,
-    from the consumer group's committed positions (earliest where it has none); after
-    the first start the checkpoint holds the position."""
-    schema = spark.read.parquet(topic_path).schema
-    messages = from_positions(spark.readStream.schema(schema).parquet(topic_path), committed)
-    tapped = ms.tap(messages)
-    writer = tapped.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if sink == "console":
-        writer = writer.foreachBatch(lambda batch, _: print_rows(batch))
-    else:
-        writer = writer.format(sink)
-    if path:
-        writer = writer.option("path", path)
+def select_all_stream(spark: SparkSession, source: Source, quarantine: Sink, checkpoint: str,
+                      view: str = "TaxiRides", query: str | None = None, output: Sink | None = None,
+                      available_now: bool = False, interval: str = "1 second",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Expose each batch of the topic as the ride table ``view`` and print what ``query`` selects.
+
+    The default query selects all 17 columns; any query may call the geo functions by name.  Rows go to ``output`` instead of the console if one is
+    given; rejected messages go to the quarantine with their reason.
+    """
+    register_sql_functions(spark)
+
+    def select(batch: DataFrame, batch_id: int) -> None:
+        decoded = dc.decode_trip_messages(batch).persist()
+        try:
+            decoded.filter(F.col("status") == dc.OK).select(*TRIP_FIELDS).createOrReplaceTempView(view)
+            rows = batch.sparkSession.sql(query or f"SELECT * FROM {view}")
+            if output is None:
+                print_rows(rows)
+            else:
+                send(rows, output, batch_id)
+            send(decoded.filter(F.col("status") == dc.REJECTED).select("partition", "offset", "value", "reason"),
+                 quarantine, batch_id)
+        finally:
+            decoded.unpersist()
+
+    writer = _messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(select).option(
+        "checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def raw_tap_stream(spark: SparkSession, source: Source, checkpoint: str, commits: str,
+                   output: Sink | None = None, available_now: bool = False, interval: str = "1 second",
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Print every non-blank message of the topic as text, or hand it to ``output``.
+
+    ``commits`` is the consumer group's folder of committed positions.  Reading starts there, at the
+    earliest message of partitions without one, and the positions reached are committed after each
+    batch.  So another reader of the group, with a new checkpoint, goes on where this one stopped.
+    """
+    positions, sequence = committed_positions(spark, commits)
+    messages = from_positions(_messages(spark, source, max_files_per_trigger), positions)
+
+    def tap(batch: DataFrame, batch_id: int) -> None:
+        nonlocal positions, sequence
+        staged = batch.persist()
+        try:
+            if output is None:
+                print_rows(ms.tap(staged))
+            else:
+                send(ms.tap(staged), output, batch_id)
+            positions, sequence = next_positions(staged, positions), sequence + 1
+            commit_positions(spark, commits, positions, sequence)
+        finally:
+            staged.unpersist()
+
+    writer = messages.writeStream.foreachBatch(tap).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -289,21 +344,8 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
     """Path of the newest complete version of a keyed table (optionally older than
     ``before``), or None if there is none."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            if before is None or v < before:
-                versions.append(v)
-    return f"{table.rstrip('/')}/version={max(versions)}" if versions else None
+    newest = newest_number(spark, table, "version", before)
+    return None if newest is None else f"{table.rstrip('/')}/version={newest}"
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:

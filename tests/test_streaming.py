@@ -396,3 +396,67 @@ def test_hourly_area_stream_appends_closed_hours(spark, sf0001, scratch):
     assert hours.columns == ["area", "hour_start", "rides", "avg_total"]
     assert hours.count() > 0
     assert hours.count() == hours.select("area", "hour_start").distinct().count()
+
+
+def test_select_all_stream_equals_batch(spark, sf0001, scratch):
+    topic = os.path.join(scratch, "topic")
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    _split(messages, topic, 3)
+    out, quarantine = os.path.join(scratch, "out"), os.path.join(scratch, "quarantine")
+    sj.run_to_end(sj.select_all_stream(spark, topic, quarantine, os.path.join(scratch, "c1"), output=out,
+                                       available_now=True, max_files_per_trigger=1), 300)
+    want = sorted(map(str, tj.select_all_rides(spark, sf0001).collect()))
+    assert sorted(map(str, sj.read_batches(spark, out).drop("batch_id").collect())) == want
+    _, bad = tj.decoded_trips(messages)
+    assert sj.read_batches(spark, quarantine).count() == bad.count() > 0
+
+
+def test_select_all_stream_prints_a_query(spark, sf0001, scratch):
+    """With no output the rows are printed by the tasks; here the printing is only started and finished."""
+    topic = os.path.join(scratch, "topic")
+    _split(spark.read.parquet(f"{sf0001}/ride_messages.parquet").limit(50), topic, 1)
+    query = sj.select_all_stream(spark, topic, os.path.join(scratch, "q"), os.path.join(scratch, "c"), view="Rides",
+                                 query="SELECT medallion, toCellId(dropOffLon, dropOffLat) AS area FROM Rides",
+                                 available_now=True)
+    sj.run_to_end(query, 300)
+    assert query.exception() is None
+
+
+def test_raw_tap_goes_on_from_the_groups_commits(spark, sf0001, scratch):
+    """A second reader of the group has its own checkpoint, and gets only what the first had not read."""
+    topic, commits = os.path.join(scratch, "topic"), os.path.join(scratch, "commits")
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    read = []
+    for number, part in enumerate((messages.filter(F.col("offset") < middle), messages.filter(F.col("offset") >= middle))):
+        part.write.mode("append").parquet(topic)
+        read.append(os.path.join(scratch, f"read{number}"))
+        sj.run_to_end(sj.raw_tap_stream(spark, topic, os.path.join(scratch, f"checkpoint{number}"), commits,
+                                        output=read[-1], available_now=True, max_files_per_trigger=1), 300)
+    first, second = (sj.read_batches(spark, path) for path in read)
+    assert first.agg(F.max("offset")).first()[0] < middle <= second.agg(F.min("offset")).first()[0]
+    assert first.count() + second.count() == tj.raw_message_tap(spark, sf0001).count()
+
+
+def test_streams_take_any_messages_and_any_sink(spark, sf0001, scratch):
+    """A streaming DataFrame in and functions of each batch out, as with a message broker."""
+    from ridewire.sources.topics import stream_topic
+    topic = os.path.join(scratch, "topic")
+    _split(spark.read.parquet(f"{sf0001}/ride_messages.parquet"), topic, 2)
+    sent, rejects = {}, {}
+    source = stream_topic(spark, topic, 1).filter("partition = 0")
+    sj.run_to_end(sj.enrichment_stream(
+        spark, source, lambda rows, batch: sent.update({batch: [r["value"] for r in rows.collect()]}),
+        lambda rows, batch: rejects.update({batch: rows.count()}), os.path.join(scratch, "checkpoint"),
+        available_now=True, console=False, run_time=RUN_TIME), 300)
+    good, bad = tj.decoded_trips(spark.read.parquet(topic).filter("partition = 0"))
+    values = [json.loads(value) for batch in sent.values() for value in batch]
+    assert len(values) == good.count() and sum(rejects.values()) == bad.count()
+    assert all(list(value) == ["medallion", "TimeStamp", "Area"] for value in values)
+
+
+def test_deduplicated_topic_is_written_as_a_table(spark, sf0001, scratch):
+    path = os.path.join(scratch, "deduplicated")
+    for _ in range(2):
+        tj.write_deduplicated_messages(spark, sf0001, path)
+    assert spark.read.parquet(path).count() == tj.dedupe_ride_messages(spark, sf0001).count()
