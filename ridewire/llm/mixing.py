@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewire.llm.columns import put_back, set_aside
 from ridewire.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -106,11 +107,12 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     ``mix`` is what ``mix_sources`` returned for ``docs``.  Where the mix takes only some words
     of a document, its text ends after them.  Documents of which it takes none are left out.
+    Other columns stay, whatever their names.
     """
     taken = mix.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "taken") \
         .withColumnsRenamed({"size": "_size", "taken": "_taken"})
     names, key = docs.columns, ["_id", "_hash"]
-    docs = docs.withColumn("_text_hash", F.xxhash64("text"))
+    docs = set_aside(docs).withColumn("_text_hash", F.xxhash64("text"))
     match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
     if not taken.groupBy(*key).count().filter("count > 1").isEmpty():
         # Equal rows are told apart by number, so that each gets one share.
@@ -123,5 +125,5 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     texts = F.concat(F.array_repeat("text", F.expr("_taken div _size").cast("int")),
                      F.when(part > 0, F.array(F.array_join(F.slice(words, F.lit(1), part), "")))
                      .otherwise(F.array().cast("array<string>")))
-    return (docs.join(taken.filter("_taken > 0"), match).withColumn("_texts", texts)
-            .select(*[F.col(c) for c in names if c != "text"], F.explode("_texts").alias("text")).select(*names))
+    taken_texts = docs.join(taken.filter("_taken > 0"), match).select("doc_id", "_others", F.explode(texts).alias("text"))
+    return put_back(taken_texts, names)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewire.llm.columns import put_back, set_aside
 from ridewire.llm.hubs import hub_pairs, similar_groups
 from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.operators.graph import connected_components
@@ -162,7 +163,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     weights = buckets.groupBy("node").agg(F.count("*").alias("weight"))
     pairs = hub_pairs(buckets.join(weights, "node"))
     met = cut_lineage(sets.select("node", "digest", "label").join(weights, "node", "left_semi"))
-    full = cut_lineage(texts.join(met.select(F.col("label").alias("doc_id")), "doc_id", "left_semi")
+    # Hashing spares the sort of all texts that a merge join would need.
+    wanted = met.select(F.col("label").alias("doc_id")).hint("shuffle_hash")
+    full = cut_lineage(texts.join(wanted, "doc_id", "left_semi")
                        .mapInArrow(_full_sets(words), "digest string, shingles array<long>")
                        .dropDuplicates(["digest"]).join(met.select("node", "digest"), "digest").drop("digest"))
     groups = similar_groups(pairs, full, percent)
@@ -185,9 +188,9 @@ def keep_first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80)
     """
     groups = cut_lineage(near_duplicate_groups(docs, words, percent))
     gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    if groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return kept
-    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))) \
-        .orderBy(F.xxhash64("text"))
-    return kept.withColumn("_row", F.row_number().over(first)).filter("_row = 1 or doc_id is null").drop("_row")
+    kept = set_aside(docs).join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    if not groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))) \
+            .orderBy(F.xxhash64("text"))
+        kept = kept.withColumn("_row", F.row_number().over(first)).filter("_row = 1 or doc_id is null")
+    return put_back(kept, docs.columns)

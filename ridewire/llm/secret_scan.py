@@ -19,6 +19,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewire.llm.columns import put_back, set_aside
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -173,11 +175,13 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, output: str =
     ``output`` is an array of (start, rule, end, kind), sorted by start and then by the rule's
     place in ``rules``; offsets count characters and the end is exclusive.  For one rule,
     matches are the leftmost that do not overlap.  Null and empty texts have an empty array.
-    Every row is kept, whether its id is null, repeated or unique.
+    Every row is kept, whether its id is null, repeated or unique.  Other columns may have any
+    names; an existing column ``output`` is replaced.
     """
+    names = [c for c in docs.columns if c != output]
+    docs = set_aside(docs)
     queries = {i: query for i, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     candidates = _candidates(docs, queries) if queries else None
-    columns = [F.col(c) for c in docs.columns if c != output]
     if candidates is not None:
         docs = docs.join(candidates.withColumnRenamed("rules", "_rules").hint("shuffle_hash"),
                          docs["doc_id"].eqNullSafe(F.col("candidate_id")), "left")
@@ -186,7 +190,8 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, output: str =
     for number, rule in enumerate(rules):
         due = F.array_contains("_rules", number) if number in queries else text.rlike(rule.pattern)
         found.append(F.when(due, _spans(text, rule, number)).otherwise(none))
-    return docs.select(*columns, F.array_sort(F.concat(*found)).alias(output))
+    return put_back(docs.withColumn("_found", F.array_sort(F.concat(*found))), names, "_found") \
+        .withColumnRenamed("_found", output)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
@@ -202,6 +207,5 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("_secrets", start, step, lambda state: F.concat(
         state["out"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.length("text"))))
-    names = docs.columns
-    return scan_secrets(docs, rules, "_secrets").withColumn(
-        "text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).select(*names)
+    return put_back(scan_secrets(set_aside(docs), rules, "_secrets").withColumn(
+        "text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))), docs.columns)

@@ -258,6 +258,20 @@ def test_toxicity_takes_any_character(spark):
     assert owner.tolist() == [0, 0, 0, 1, 2, 2, 2] and len(set(keys.tolist())) == 7
 
 
+def test_other_columns_may_have_any_names(spark):
+    """The password is made up for the test."""
+    names = ["candidate_id", "_rules", "_secrets", "_others", "size", "_size", "_taken", "_id", "_texts", "a.b", "_gone"]
+    rows = [(1, "password=hunter22 here", "s", *range(11)), (2, "two words", "s", *range(11)), (2, "two words", "s", *range(11))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    scanned = secret_scan.scan_secrets(table)
+    assert scanned.columns == [*table.columns, "secrets"] and scanned.count() == 3
+    clean = secret_scan.redact_secrets(table)
+    assert sorted(r[1] for r in clean.collect()) == ["[secret] here", "two words", "two words"]
+    mixed = mixing.take_mix(clean, mixing.mix_sources(clean))
+    assert mixed.columns == table.columns and all(tuple(r[3:]) == tuple(range(11)) for r in mixed.collect())
+    assert near_duplicates.keep_first_of_each_group(table).columns == table.columns
+
+
 def test_licences_and_repeated_passages(spark, docs, empty):
     passage = " ".join(f"shared{i}" for i in range(50))
     texts = [(1, f"Intro.\n{passage}"), (2, f"{passage} more\nLICENSED under the MIT license"), (3, "Nothing here"),
