@@ -26,7 +26,7 @@ from ridewire.operators import enrich as en
 from ridewire.operators import messages as ms
 from ridewire.plans.topic_jobs import csv_json_messages, csv_ride_records, valid_csv_rides
 from ridewire.schemas import RIDE_FIELDS, TRIP_FIELDS
-from ridewire.sources.folders import newest_number, write_whole
+from ridewire.sources.folders import is_complete, newest_number, write_whole
 from ridewire.sources.topics import (
     commit_positions,
     committed_positions,
@@ -38,6 +38,8 @@ from ridewire.sources.topics import (
     stream_topic,
 )
 
+#: Parts of a keyed table.
+PARTS = 64
 #: Where a stream's messages come from: a topic folder, or any streaming DataFrame of messages, such
 #: as that of ``kafka_stream``.
 Source = str | DataFrame
@@ -324,21 +326,38 @@ def csv_rides_stream(spark: SparkSession, csv_folder: str, output: str, failures
     return _trigger(writer, available_now, interval).start()
 
 
-def _upsert(spark: SparkSession, table: str, updates: DataFrame, key: str,
-            batch_id: int) -> None:
-    """Merge a batch's changed rows into a keyed table stored as versions.
+def upsert(spark: SparkSession, table: str, updates: DataFrame, key: str, batch_id: int, parts: int = PARTS) -> None:
+    """Merge a batch's changed rows into a keyed table, rewriting only the parts that hold their keys.
 
-    Version ``batch_id`` is the previous version with the updated keys replaced; it is
-    written once under its own folder, so replaying a batch leaves the same version.
+    Keys are spread over ``parts`` by hash; the number must stay the same for a table.  A batch writes
+    new versions of the parts it touches, and then a record of the current version of every part.  Until
+    that record is complete readers see the table as it was, and a replayed batch leaves it as it is.
     """
-    previous = latest_version(spark, table, before=batch_id)
-    if previous is None:
-        merged = updates
-    else:
-        old = spark.read.parquet(previous)
-        kept = old.join(updates, old[key].eqNullSafe(updates[key]), "left_anti")
-        merged = kept.unionByName(updates)
-    write_whole(merged, f"{table.rstrip('/')}/version={batch_id}")
+    record = f"{table.rstrip('/')}/parts"
+    if is_complete(spark, f"{record}/commit={batch_id:012d}"):
+        return
+    before = newest_number(spark, record, "commit", before=batch_id)
+    current = {} if before is None else load_positions(spark, f"{record}/commit={before:012d}")
+    changed = updates.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).persist()
+    try:
+        touched = [row["part"] for row in changed.select("part").distinct().collect()]  # at most one per part
+        if not touched:
+            return
+        merged = changed
+        old = _parts(spark, table, {part: current[part] for part in touched if part in current})
+        if old is not None:
+            kept = old.join(changed.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+            merged = changed.unionByName(kept.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")))
+        write_whole(merged.repartition("part"), f"{table.rstrip('/')}/version={batch_id}", partition_by=("part",))
+        commit_positions(spark, record, current | dict.fromkeys(touched, batch_id), batch_id)
+    finally:
+        changed.unpersist()
+
+
+def _parts(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame | None:
+    """The rows of the given versions of parts."""
+    paths = [f"{table.rstrip('/')}/version={version}/part={part}" for part, version in versions.items()]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
@@ -350,10 +369,11 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
     """The current content of a keyed table written by an upserting stream."""
-    path = latest_version(spark, table)
-    if path is None:
+    current, _ = committed_positions(spark, f"{table.rstrip('/')}/parts")
+    rows = _parts(spark, table, current)
+    if rows is None:
         raise FileNotFoundError(table)
-    return spark.read.parquet(path)
+    return rows
 
 
 def medallion_counts_stream(spark: SparkSession, trips_path: str, table: str,
@@ -374,7 +394,7 @@ def medallion_counts_stream(spark: SparkSession, trips_path: str, table: str,
         F.max("arrival_time").alias("last_arrival"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, table, batch, "medallion", batch_id)
+        upsert(spark, table, batch, "medallion", batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", checkpoint)
@@ -398,7 +418,7 @@ def last_position_stream(spark: SparkSession, trips_path: str, table: str, check
         "medallion", "b.dropoff_time", "b.dropOffLon", "b.dropOffLat", "b.arrival_time")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, table, batch, "medallion", batch_id)
+        upsert(spark, table, batch, "medallion", batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", checkpoint)

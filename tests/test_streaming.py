@@ -460,3 +460,20 @@ def test_deduplicated_topic_is_written_as_a_table(spark, sf0001, scratch):
     for _ in range(2):
         tj.write_deduplicated_messages(spark, sf0001, path)
     assert spark.read.parquet(path).count() == tj.dedupe_ride_messages(spark, sf0001).count()
+
+
+def test_upserts_rewrite_only_the_parts_they_touch(spark, scratch):
+    table = os.path.join(scratch, "table")
+    sj.upsert(spark, table, spark.range(200).selectExpr("id as k", "0 as v").unionByName(
+        spark.createDataFrame([(None, 0)], "k long, v int")), "k", 0)
+    stored = {r["_f"] for r in sj.read_keyed_table(spark, table).select(F.input_file_name().alias("_f")).collect()}
+    changes = spark.createDataFrame([(5, 1), (None, 1), (900, 1)], "k long, v int")
+    for _ in range(2):  # the second time is a replay
+        sj.upsert(spark, table, changes, "k", 1)
+    found = sj.read_keyed_table(spark, table)
+    assert {(r["k"], r["v"]) for r in found.collect()} == {(k, int(k == 5)) for k in range(200)} | {(None, 1), (900, 1)}
+    assert found.count() == 202
+    files = {r["_f"] for r in found.select(F.input_file_name().alias("_f")).collect()}
+    assert len(files - stored) <= 3 and len(stored - files) <= 3 < len(files & stored)
+    sj.upsert(spark, table, changes.limit(0), "k", 2)
+    assert sj.read_keyed_table(spark, table).count() == 202
