@@ -149,6 +149,30 @@ def test_packing_keeps_every_token(docs, rows, empty):
     assert packing.pack_sequences(packing.tokenized_pieces(empty, path)).count() == 0
 
 
+def plain_weights(texts: list[list[str]], count: Counter, pairs: Counter) -> dict[int, list[float]]:
+    """Mixture weights by context bucket; every text is predicted from the counts of the others."""
+    seen, total, types = {}, sum(count.values()), len(count)
+    for text in texts:
+        own, own_pairs = Counter(text), Counter(zip(["\n", *text], text, strict=False))
+        for v, w in zip(["\n", *text], text, strict=False):
+            context = count[v] - own[v]
+            seen.setdefault(context.bit_length(), []).append((
+                (pairs[v, w] - own_pairs[v, w]) / max(context, 1),
+                (count[w] - own[w]) / (total - len(text)), 1 / (types + 1)))
+    weights, prior = {}, [0.2, 0.7, 0.1]
+    for bucket in range(40):
+        weight, pull = ([0.0, 0.9, 0.1], [0.0, 9.0, 1.0]) if bucket == 0 else (prior, [10 * p for p in prior])
+        for _ in range(200 if bucket in seen else 0):
+            new = list(pull)
+            for estimates in seen[bucket]:
+                mixed = sum(w * e for w, e in zip(weight, estimates, strict=True))
+                new = [n + w * e / mixed for n, w, e in zip(new, weight, estimates, strict=True)]
+            weight = [n / sum(new) for n in new]
+        weights[bucket] = weight
+        prior = weight if bucket else prior
+    return weights
+
+
 def test_language_model_base_and_gain(docs, rows, empty):
     learned = docs.withColumn("learn", docs["doc_id"] % 4 != 0)
     scored = language_model.score_texts(learned).collect()
@@ -160,6 +184,13 @@ def test_language_model_base_and_gain(docs, rows, empty):
         for (i, *_), t in zip(rows, tokens, strict=True))
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6))
                   for r in scored) == want
+    pairs = Counter(p for (i, *_), t in zip(rows, tokens, strict=True) if i is not None and i % 4
+                    for p in zip(["\n", *t], t, strict=False))
+    weights = plain_weights([t for (i, *_), t in zip(rows, tokens, strict=True) if i is not None and i % 4], count, pairs)
+    plain = sorted(sum(math.log10(sum(w * e for w, e in zip(weights[count[v].bit_length()], (
+        pairs[v, w] / max(count[v], 1), count[w] / total, 1 / (types + 1)), strict=True)))
+        for v, w in zip(["\n", *t], t, strict=False)) for t in tokens)
+    assert sorted(r.score for r in scored) == pytest.approx(plain, rel=0.01)
     held_out = [r for r in scored if not r.learn]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert language_model.score_texts(empty.selectExpr("*", "true as learn")).count() == 0
