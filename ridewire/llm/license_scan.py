@@ -1,9 +1,10 @@
 """Licence notices in texts, by Dice similarity to templates over word bigrams.
 
-Texts and templates are normalised alike: lower case, letters and digits only.  The lines of a
-text and its paragraphs between blank lines are compared with the templates.  The Dice
-coefficient of two sets cannot reach a threshold if their sizes differ too much, so a passage
-meets only the templates within its size bounds, and only if it holds enough template bigrams.
+Texts and templates are normalised alike: lower case, letters and digits only, so comment marks and
+line breaks do not matter.  The Dice coefficient of two sets cannot reach a threshold if one is much
+smaller than the other, or if they share too little.  So a text meets only the templates of which it
+holds enough bigrams, and then stretches of about the template's length are compared, wherever in
+the text the notice stands.
 """
 
 from __future__ import annotations
@@ -18,11 +19,23 @@ from pyspark.sql import functions as F
 
 from ridewire.llm.words import mix, split_words, text_slices
 
+BSD_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission.",
+)
+DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
 #: Notices as their licences or licensors word them.  A licence can have several.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
         "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
@@ -35,35 +48,86 @@ TEMPLATES = {
         "in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License, or (at your option) any later version.",
-    ],
+    "BSD": [BSD_CLAUSES[0]],  # the opening words alone do not tell which one
+    "BSD-2-Clause": [" ".join([*BSD_CLAUSES[:3], DISCLAIMER])],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met:",
+        " ".join([*BSD_CLAUSES, DISCLAIMER]),
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
         "in all copies.",
     ],
+    "0BSD": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+        "display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
         "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you "
+        "may not use this file except in compliance with the License.",
+    ],
+    "EPL-1.0": [
+        "All rights reserved. This program and the accompanying materials are made available under the terms of "
+        "the Eclipse Public License v1.0 which accompanies this distribution",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
     ],
+    "CC0-1.0": [
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+        "to this work.",
+    ],
+}
+#: Short name, title and versions of the licences whose notices differ in nothing else.
+GNU = [("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))]
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def notices() -> list[tuple[str, str]]:
+    """(licence, notice) of all templates."""
+    found = [(name, notice) for name, own in TEMPLATES.items() for notice in own]
+    for short, title, versions in GNU:
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            terms = f"the terms of the GNU {title} Public License"
+            found += [
+                (name, f"This work is licensed under the GNU {title} Public License, version {version}."),
+                (name, f"you can redistribute it and/or modify it under {terms} version {version} as published by "
+                       "the Free Software Foundation"),
+                *[(name, f"This {work} is free software: you can redistribute it and/or modify it under {terms} as "
+                         f"published by the Free Software Foundation, either version {version} of the License, or "
+                         "(at your option) any later version.") for work in ("program", "library")]]
+    for short, title in CREATIVE_COMMONS.items():
+        for version, area in CREATIVE_COMMONS_VERSIONS.items():
+            found += [(f"CC-{short}-{version}", f"Licensed under CC {short} {version}."),
+                      (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {title} {version} "
+                                                f"{area} License.")]
+    return found
 
 
 def _bigrams(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,57 +142,59 @@ def _bigrams(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _templates() -> tuple[list[str], list[np.ndarray], np.ndarray]:
-    names = [name for name, notices in TEMPLATES.items() for _ in notices]
-    owner, pairs = _bigrams(pa.array([notice for notices in TEMPLATES.values() for notice in notices]))
-    sets = [np.unique(pairs[owner == i]) for i in range(len(names))]
-    return names, sets, np.unique(pairs)
-
-
-def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lines, and paragraphs of several lines, with the number of the text each is from."""
-    lines = pc.split_pattern(texts, "\n")
-    blocks = pc.split_pattern_regex(texts, "\n[ \t\r]*\n")
-    parts, owners = [], []
-    for pieces in (lines, blocks):
-        parts.append(pieces.values)
-        owners.append(np.repeat(np.arange(len(texts)), np.diff(np.asarray(pieces.offsets))))
-    several = pc.match_substring(parts[1], "\n")
-    return pa.concat_arrays([parts[0], parts[1].filter(several)]), np.concatenate(
-        [owners[0], owners[1][np.asarray(several)]])
+def _templates() -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Names, the different bigrams of all templates, and which template holds which."""
+    names, texts = zip(*notices(), strict=True)
+    owner, pairs = _bigrams(pa.array(texts))
+    known, place = np.unique(pairs, return_inverse=True)
+    # The last row stands for every other bigram.
+    holds = np.zeros((len(known) + 1, len(names)), bool)
+    holds[place, owner] = True
+    return list(names), known, holds
+
+
+def _likest_stretch(places: np.ndarray, pairs: np.ndarray, holds: np.ndarray) -> tuple[int, float]:
+    """Bigrams shared with a template, and Dice coefficient, of the stretch of a text most like it."""
+    size = int(holds.sum())
+    hits = np.concatenate([[0], np.cumsum(holds[places])])
+    best = (0, 0.0)
+    for share in (2 / 3, 0.8, 1, 1.25, 1.5):
+        length = min(max(round(share * size), 1), len(places))
+        start = int(np.argmax(hits[length:] - hits[:len(hits) - length]))
+        stretch = slice(start, start + length)
+        shared = int(np.count_nonzero(holds[np.unique(places[stretch])]))
+        best = max(best, (shared, 2 * shared / (len(np.unique(pairs[stretch])) + size)), key=lambda x: x[1])
+    return best
 
 
 def best_licence(texts: pa.Array, threshold: float) -> tuple[list[str | None], np.ndarray]:
-    """The licence whose notice is most like a passage of each text, and their similarity."""
-    names, templates, known = _templates()
-    passages, text_of = _passages(pc.fill_null(texts, ""))
-    owner, pairs = _bigrams(passages)
-    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-    hits = np.bincount(owner, known[at] == pairs, minlength=len(passages))
-    size = np.bincount(owner, minlength=len(passages))
-    starts = np.searchsorted(owner, np.arange(len(passages) + 1))
+    """The licence whose notice each text holds, and how similar the wording is."""
+    names, known, holds = _templates()
+    owner, pairs = _bigrams(pc.fill_null(texts, ""))
+    places = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+    places = np.where(known[places] == pairs, places, len(known))
+    starts = np.searchsorted(owner, np.arange(len(texts) + 1))
     name: list[str | None] = [None] * len(texts)
     score = np.zeros(len(texts))
-    ratio = threshold / (2 - threshold)
-    # A passage with repeated bigrams is larger here than its set, so no match is lost.
-    smallest = min(len(t) for t in templates)
-    for i in np.flatnonzero((hits >= np.maximum(ratio * smallest, 1)) & (hits > 0)):
-        own = np.unique(pairs[starts[i]:starts[i + 1]])
-        if hits[i] < threshold / 2 * len(own) and size[i] == len(own):
-            continue
-        for template, notice in zip(names, templates, strict=True):
-            if ratio * len(notice) <= len(own) <= len(notice) / ratio:
-                dice = 2 * len(np.intersect1d(own, notice, assume_unique=True)) / (len(own) + len(notice))
-                if dice >= threshold and dice > score[text_of[i]]:
-                    name[text_of[i]], score[text_of[i]] = template, dice
+    # Two sets with this Dice coefficient share at least so much of either.
+    least = np.maximum(threshold / (2 - threshold) * holds.sum(axis=0), 1)
+    for i in np.flatnonzero(np.bincount(owner, places < len(known), len(texts)) >= least.min()):
+        own = slice(starts[i], starts[i + 1])
+        most = 0
+        for t in np.flatnonzero(holds[np.unique(places[own])].sum(axis=0) >= least):
+            shared, dice = _likest_stretch(places[own], pairs[own], holds[:, t])
+            if dice >= threshold and (shared, dice) > (most, score[i]):
+                name[i], most, score[i] = names[t], shared, dice
     return name, score
 
 
 def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with ``licence``, the licence that a text names or quotes, and ``similarity``.
 
-    The most similar passage counts, and the first template on a tie.  Texts without a passage
-    of at least ``threshold``, null and empty texts have a null licence and similarity 0.
+    Of several notices the one with the most words in common with its template counts, then the most
+    similar one, then the first template.  Texts without a stretch that is at least ``threshold`` like
+    a notice, null and empty texts have a null licence and similarity 0.  Columns of ``docs`` with
+    these two names are replaced; all others stay, and so do repeated rows.
     """
     @F.arrow_udf("struct<licence: string, similarity: double>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -140,5 +206,6 @@ def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))],
                                           ["licence", "similarity"])
 
-    kept = [c for c in docs.columns if c not in ("licence", "similarity", "_scan")]
-    return docs.withColumn("_scan", scan("text")).select(*kept, "_scan.licence", "_scan.similarity")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("licence", "similarity")]
+    found = docs.select(*kept, scan("text").alias("similarity"))
+    return found.select(*kept, F.col("similarity.licence"), F.col("similarity.similarity"))
