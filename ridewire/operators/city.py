@@ -16,7 +16,7 @@ from ridewire.session import cut_lineage
 SIDES = (1, 4, 16, 64, 512)
 
 
-def _column_and_row(lon: str, lat: str) -> tuple[Column, Column]:
+def column_and_row(lon: str, lat: str) -> tuple[Column, Column]:
     """Column and row of a point's grid cell."""
     return (F.expr(f"int(floor((74.05D - abs(double({lon}))) / 0.0014D))"),
             F.expr(f"int(floor((41.0D - double({lat})) / 0.00125D))"))
@@ -37,7 +37,7 @@ def traffic_speed(trips: DataFrame, top_mph: float = 80.0) -> DataFrame:
     rides = timed_rides(_within_box(trips.select(*TRIP_FIELDS)), [], DAY)
     took = F.col("_end") - F.col("_start")
     speed = F.col("trip_distance").cast("double") * HOUR / took
-    (x0, y0), (x1, y1) = _column_and_row("pickUpLon", "pickUpLat"), _column_and_row("dropOffLon", "dropOffLat")
+    (x0, y0), (x1, y1) = column_and_row("pickUpLon", "pickUpLat"), column_and_row("dropOffLon", "dropOffLat")
     paths = rides.filter((speed > 0) & (speed <= top_mph)).distinct().select(
         F.col("trip_distance").cast("double").alias("miles"), took.alias("secs"), "_start", x0.alias("x"), y0.alias("y"),
         (x1 - x0).alias("dx"), (y1 - y0).alias("dy")).withColumn("n", F.greatest(F.abs("dx"), F.abs("dy")))
@@ -86,7 +86,7 @@ def anonymous_release(trips: DataFrame, least_taxis: int = 10) -> tuple[DataFram
     taxi, a readable pick-up time, a finite total or both ends in the city are left out.
     """
     pickup, total = F.unix_seconds(parse_ride_time("pickUpTime")), F.col("total").cast("double")
-    ends = [*_column_and_row("pickUpLon", "pickUpLat"), *_column_and_row("dropOffLon", "dropOffLat")]
+    ends = [*column_and_row("pickUpLon", "pickUpLat"), *column_and_row("dropOffLon", "dropOffLat")]
     areas = ["pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
     usable = _within_box(trips.select(*TRIP_FIELDS)).filter(
         same_id("medallion").isNotNull() & pickup.isNotNull() & (F.abs(total) < float("inf"))).distinct()

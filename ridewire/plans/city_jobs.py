@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewire.operators import city
+from ridewire.operators import city, pooling
 from ridewire.plans.sql_parts import in_box, ride_time, wide
 from ridewire.schemas import TRIP_FIELDS
 from ridewire.sources.folders import write_whole
@@ -73,3 +73,8 @@ def _release_sql(sides: tuple[int, ...] = city.SIDES) -> str:
 
 
 RELEASE_ANONYMOUS_RIDES_SQL = _release_sql()
+
+
+def pool_shared_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that would be left if rides from block to block within ten minutes shared a taxi of four."""
+    return pooling.pool_rides(read_table(spark, folder, "trips"))
