@@ -73,7 +73,7 @@ def band_keys(shingles: np.ndarray, shape: tuple[int, int] = BANDS) -> np.ndarra
     signature = np.zeros(1 << BIN_BITS, np.uint64)
     filled = np.zeros(1 << BIN_BITS, bool)
     signature[bins[first]], filled[bins[first]] = shingles[first], True
-    empty = np.flatnonzero(~filled)
+    empty = np.flatnonzero(~filled[:shape[0] * shape[1]])  # no band reads the others
     donors = np.full(len(empty), bins[0])
     start, step = 0, 8
     left = np.arange(len(empty))

@@ -14,8 +14,6 @@ sets.  The first occurrence of each passage stays and the others can be removed.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +24,6 @@ from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.session import cut_lineage
 
 BANDS = (20, 5)
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Words of an anchor, at most.
 ANCHOR = 10
 PLACE = "doc_id long, version long, line long, start long, end long, n_words long"
@@ -104,6 +101,7 @@ def _windows(min_words: int):
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.repeat(row.column("doc_id")[0], len(at)),
                     "version": pa.repeat(row.column("version")[0], len(at)),
+                    "last_doc_id": pa.repeat(row.column("last_doc_id")[0], len(at)),
                     "line": np.searchsorted(np.flatnonzero(letters == 10), first) + 1,
                     "start": first, "end": last, "place": at, "digest": digests[at].view(np.int64)})
     return run
@@ -118,24 +116,30 @@ def _joined(windows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """Places of all runs of at least ``min_words`` words that several documents hold."""
+    """Places of all runs of at least ``min_words`` words that several documents hold.
+
+    Documents with equal texts are searched once, as the one with the smallest id.
+    """
+    holders = cut_lineage(texts.groupBy("version").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc_id")))
     anchors = cut_lineage(texts.mapInArrow(_anchors(min_words), "doc_id long, version long, anchor long, place long"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")) \
         .filter("_a != _b").select("anchor")
-    places = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id", "version") \
-        .agg(F.collect_list("place").alias("places"))
+    places = anchors.join(holders, ["doc_id", "version"]).join(shared, "anchor", "left_semi") \
+        .groupBy("doc_id", "version", "last_doc_id").agg(F.collect_list("place").alias("places"))
     windows = cut_lineage(texts.join(cut_lineage(places), ["doc_id", "version"]).mapInArrow(
-        _windows(min_words), "doc_id long, version long, line long, start long, end long, place long, digest long"))
+        _windows(min_words), "doc_id long, version long, last_doc_id long, line long, start long, end long, place long, "
+                             "digest long"))
     first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "place")).alias("_first"),
-                                          F.max("doc_id").alias("_last")) \
+                                          F.max("last_doc_id").alias("_last")) \
         .filter("_first.doc_id != _last").select("digest", "_first.*")
     # A passage is named by its first occurrence, so copies of any part of it have its name.
     first = _joined(first, "doc_id", "version").select(
         "digest", F.col("doc_id").alias("first_doc_id"), F.xxhash64("doc_id", "version", "_part").alias("passage_id"))
-    found = _joined(windows.join(cut_lineage(first), "digest"), "doc_id", "version", "passage_id")
-    return found.groupBy("doc_id", "version", "passage_id", "first_doc_id", "_part").agg(
+    found = _joined(windows.drop("doc_id", "last_doc_id").join(cut_lineage(first), "digest"), "version", "passage_id")
+    runs = found.groupBy("version", "passage_id", "first_doc_id", "_part").agg(
         F.min("line").alias("line"), F.min("start").alias("start"), F.max("end").alias("end"),
         (F.max("place") - F.col("_part") + min_words).alias("n_words")).drop("_part")
+    return runs.join(texts.select("doc_id", "version").distinct(), "version")
 
 
 def _paragraphs(min_words: int):
@@ -144,7 +148,7 @@ def _paragraphs(min_words: int):
         """(line, start, end, words); each word is in one piece."""
         start = first = begin = end = total = 0
         for line, piece in enumerate(text.split("\n"), 1):
-            n = len(WORD.findall(piece))
+            n = len(piece.encode().split())  # bytes split at ASCII white space only
             if total and not 0 < n < min_words:
                 yield first, begin, end, total
                 total = 0
