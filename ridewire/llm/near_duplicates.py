@@ -31,6 +31,8 @@ BIN_BITS = 8
 #: million.
 BANDS = (32, 5)
 PROBES = 4096
+#: Sets whose signatures are made at once.
+SETS = 256
 
 
 @cache
@@ -66,28 +68,30 @@ def shingle_sets(texts: pa.Array, words: int):
             yield np.zeros(0, np.uint64)
 
 
-def band_keys(shingles: np.ndarray, shape: tuple[int, int] = BANDS) -> np.ndarray:
-    """The keys of a non-empty shingle set's buckets, one for each band."""
+def band_keys(sets: list[np.ndarray], shape: tuple[int, int] = BANDS) -> np.ndarray:
+    """The keys of the buckets of each non-empty shingle set, one for each band."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shingles = np.concatenate(sets)
     bins = (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bins, prepend=-1))  # sorted, so a bin's first is its smallest
-    signature = np.zeros(1 << BIN_BITS, np.uint64)
-    filled = np.zeros(1 << BIN_BITS, bool)
-    signature[bins[first]], filled[bins[first]] = shingles[first], True
-    empty = np.flatnonzero(~filled[:shape[0] * shape[1]])  # no band reads the others
-    donors = np.full(len(empty), bins[0])
+    first = np.flatnonzero(np.diff(row << BIN_BITS | bins, prepend=-1))  # sorted, so a bin's first is its smallest
+    signature = np.zeros((len(sets), 1 << BIN_BITS), np.uint64)
+    filled = np.zeros(signature.shape, bool)
+    signature[row[first], bins[first]], filled[row[first], bins[first]] = shingles[first], True
+    owner, empty = np.nonzero(~filled[:, :shape[0] * shape[1]])  # no band reads the others
+    donors = filled.argmax(axis=1)[owner]
     start, step = 0, 8
     left = np.arange(len(empty))
     while len(left) and start < PROBES:
         tried = _probes()[start:start + step, empty[left]]
-        hit = filled[tried]
+        hit = filled[owner[left], tried]
         found = hit.any(axis=0)
         donors[left[found]] = tried[hit.argmax(axis=0)[found], np.flatnonzero(found)]
         left, start, step = left[~found], start + step, step * 4
-    signature[empty] = signature[donors]
-    rows = signature[:shape[0] * shape[1]].reshape(shape)
+    signature[owner, empty] = signature[owner, donors]
+    rows = signature[:, :shape[0] * shape[1]].reshape(-1, *shape)
     key = np.arange(shape[0], dtype=np.uint64)
     for j in range(shape[1]):
-        key = mix(key + np.uint64(1)) + rows[:, j]
+        key = mix(key + np.uint64(1)) + rows[:, :, j]
     return mix(key).view(np.int64)
 
 
@@ -103,16 +107,20 @@ def _signatures(words: int, shape: tuple[int, int]):
     def run(batches):
         for batch in batches:
             for start, end in text_slices(batch.column("text")):
-                count, digest, keys = [], [], []
+                count, digest, keys, some = [], [], [], []
                 for shingles in shingle_sets(batch.column("text").slice(start, end - start), words):
                     count.append(len(shingles))
                     digest.append(set_digest(shingles))
-                    keys.append(band_keys(shingles, shape) if len(shingles) else None)
+                    if len(shingles):
+                        some.append(shingles)
+                    if len(some) == SETS:
+                        keys, some = [*keys, *band_keys(some, shape)], []
+                keys = iter([*keys, *(band_keys(some, shape) if some else [])])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(start, end - start),
                     "n_shingles": pa.array(count, pa.int64()),
                     "digest": pa.array(digest, pa.string()),
-                    "bands": pa.array(keys, pa.list_(pa.int64()))})
+                    "bands": pa.array([next(keys) if n else None for n in count], pa.list_(pa.int64()))})
     return run
 
 
