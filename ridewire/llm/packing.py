@@ -6,8 +6,9 @@ documents, and attention cost (the sum of squared piece lengths, as attention st
 document).  A piece goes to the open sequence that fits it under all three and whose weighted
 residual vector is then shortest; if none fits, it opens a new one.
 
-Pieces are dealt evenly into shards of a fixed size, and each task packs one shard.  A shard
-leaves only its last few sequences short, so more shards cost next to nothing.
+Pieces carry their token ids, so the packed rows are the training sequences themselves: the ids of
+one sequence, laid out by offset.  Pieces are dealt evenly into shards of limited size, and each task
+packs one shard.  A shard leaves only its last few sequences short, so more shards cost next to nothing.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from tokenizers import Tokenizer
 from ridewire.llm.words import split_words, strings, text_slices
 from ridewire.session import cut_lineage
 
-#: Pieces that one task packs.
-SHARD_PIECES = 20_000
+#: Pieces, and tokens in them, that one task packs.
+SHARD_PIECES, SHARD_TOKENS = 20_000, 20_000_000
 #: Weights of the residual tokens, documents and attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.01, 0.01)
 #: Word types whose ids a worker remembers.
@@ -109,10 +110,10 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096,
                      end_id: int = 1) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32) for every piece of every row of ``docs``.
+    """(doc_id, piece, start, length, ids_crc32, ids) for every piece of every row of ``docs``.
 
-    A null or empty text is the end id alone.  ``tokenizer_path`` must be readable on every
-    executor.
+    ``ids`` are the piece's tokens and ``ids_crc32`` is their digest.  A null or empty text is the
+    end id alone.  ``tokenizer_path`` must be readable on every executor.
     """
     def run(batches):
         for batch in batches:
@@ -131,10 +132,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096,
                     "doc_id": batch.column("doc_id").slice(first, last - first).take(pa.array(row)),
                     "piece": piece.astype(np.int32), "start": start, "length": long,
                     "ids_crc32": [zlib.crc32(view[4 * a:4 * (a + n)])
-                                  for a, n in zip(at.tolist(), long.tolist(), strict=True)]})
+                                  for a, n in zip(at.tolist(), long.tolist(), strict=True)],
+                    # Pieces follow each other without gaps.
+                    "ids": pa.ListArray.from_arrays(np.append(at, len(ids)).astype(np.int32), ids.view(np.int32))})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +180,8 @@ def pack_sequences(pieces: DataFrame, length: int = 4096, max_documents: int | N
     """
     capacity = (length, max_documents or length, max_attention or length ** 2)
     pieces = cut_lineage(pieces)  # counted first, and packed from one fixed order
-    shards = max(1, -(-pieces.count() // SHARD_PIECES))
+    rows, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    shards = max(1, -(-rows // SHARD_PIECES), -(-tokens // SHARD_TOKENS))
 
     def run(batches):
         batches = [batch for batch in batches if batch.num_rows]

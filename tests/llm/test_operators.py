@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridewire.llm import (
     fingerprints,
     language_model,
@@ -149,6 +151,21 @@ def test_packing_keeps_every_token(docs, rows, empty):
     assert packing.pack_sequences(packing.tokenized_pieces(empty, path)).count() == 0
 
 
+def test_pipeline_packs_the_token_ids(spark, docs, rows):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = corpus_pipeline.pack_documents(spark, docs, "").collect()
+    assert all(len(r.ids) == r.length for r in packed)
+    texts = []
+    for _, pieces in itertools.groupby(sorted(packed, key=lambda r: (r.doc_id is None, r.doc_id, r.start)),
+                                       lambda r: r.doc_id):
+        texts.append([i for r in pieces for i in r.ids])
+    want = {}
+    for doc_id, text, *_ in rows:
+        want.setdefault(doc_id, []).extend([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1])
+    assert sorted(map(sorted, texts)) == sorted(map(sorted, want.values()))
+    assert [i for r in packed if r.doc_id == 105 for i in r.ids if r.piece == 0] == want[105][:4096]
+
+
 def plain_weights(texts: list[list[str]], count: Counter, pairs: Counter) -> dict[int, list[float]]:
     """Mixture weights by context bucket; every text is predicted from the counts of the others."""
     seen, total, types = {}, sum(count.values()), len(count)
