@@ -27,6 +27,15 @@ from ridewire.session import cut_lineage
 BUCKET, TIE = "_bucket", "_tie"
 
 
+def parts_for(df: DataFrame, rows: int = 100_000) -> int:
+    """Into how many parts to deal ``df`` so that each has about ``rows`` rows, at least one for each core.
+
+    Adaptive execution sizes parts by their compressed bytes, which says little about the memory that
+    sorting many narrow rows takes.  A count keeps that memory the same however large the table is.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ridewire.functions.geo import grid_cell, in_box
 from ridewire.operators.event_time import with_event_time
-from ridewire.operators.ordered import range_buckets, with_prefix_max
+from ridewire.operators.leaders import leaders_per_step
+from ridewire.operators.ordered import parts_for, range_buckets, with_prefix_max
 from ridewire.session import cut_lineage
 
 _US = 1_000_000
@@ -109,14 +110,8 @@ def route_top_changes(trips: DataFrame, slice_secs: int = 60, window_secs: int =
     rides = events.filter(inside).select(
         "arrival_time", "_et_us", grid_cell("pickUpLon", "pickUpLat").alias("pickup_cell"),
         grid_cell("dropOffLon", "dropOffLat").alias("dropoff_cell"))
-    runs = slice_runs(rides, slices, slice_secs, window_secs).filter(F.col("_b") >= F.col("_a"))
-    counted = runs.select("pickup_cell", "dropoff_cell",
-                          F.explode(F.sequence("_a", "_b")).alias("_slice"))
-    counts = counted.groupBy("_slice", "pickup_cell", "dropoff_cell").agg(
-        F.count(F.lit(1)).alias("rides"))
-    w = Window.partitionBy("_slice").orderBy(F.col("rides").desc(), "pickup_cell", "dropoff_cell")
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(
-        F.col("rank") <= top)
+    runs = slice_runs(rides, slices, slice_secs, window_secs)
+    ranked = leaders_per_step(runs, ["pickup_cell", "dropoff_cell"], top, parts_for(trips)).withColumnRenamed("_step", "_slice")
     return _emit_changes(ranked, slices, slice_secs, ["pickup_cell", "dropoff_cell"], ["rides"])
 
 
