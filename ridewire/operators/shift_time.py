@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.functions.text import parse_ride_time
+from ridewire.operators.ordered import parts_for
 from ridewire.session import cut_lineage
 
 HOUR = 3600
@@ -99,27 +100,41 @@ def driver_clashes(trips: DataFrame, max_ride: int = DAY) -> DataFrame:
 
     Within a ride its own taxi is in use, so another one is too exactly while the driver uses two or
     more.  Those seconds are added up once per driver and hour, and a ride takes the difference between
-    its end and its start; rides are never paired with each other.  Only hours in which a driver uses
-    several taxis are looked at.  Rides equal in partition and offset count once; ids are compared and
-    rides left out as in ``fleet_occupancy``.
+    its end and its start; rides are never paired with each other.  Rides are dealt by driver and hour
+    once, and all but the last sum over the hours of a ride is done where they then lie.  Rides equal in
+    partition and offset count once; ids are compared and rides left out as in ``fleet_occupancy``.
     """
-    rides = by_hour(timed_rides(trips.select("src_partition", "src_offset", "licenseId", "medallion", "pickUpTime",
-                                             "dropOffTime"), ["licenseId", "medallion"], max_ride))
-    keys = ["_licenseId", "hour"]
-    several = rides.groupBy(*keys).agg(F.min("_medallion").alias("_a"), F.max("_medallion").alias("_b")) \
-        .filter("_a != _b").select(*keys)
-    pieces = cut_lineage(rides.join(several, keys).dropDuplicates(["src_partition", "src_offset", "hour"]))
-    used = changes(busy_spans(pieces, ["_licenseId", "_medallion"]), ["_licenseId"])
-    # The ends of all rides are named too, as they may lie inside a longer span of the same taxi.
-    named = pieces.select(*keys, F.explode(F.array("since", "until")).alias("second"), F.lit(0).cast("long").alias("change"))
-    before = cut_lineage(_seconds_before(used.unionByName(named), ["_licenseId"], 2))
-    for end in ("since", "until"):
-        pieces = pieces.join(before.select(*keys, F.col("second").alias(end), F.col("before").alias(f"_{end}")), [*keys, end])
     ride = ["src_partition", "src_offset", "licenseId", "medallion", "_start", "_end"]
-    return pieces.groupBy(*ride).agg(F.sum(F.col("_until") - F.col("_since")).alias("overlap_secs")) \
-        .filter("overlap_secs > 0").select(
-            "src_partition", "src_offset", "licenseId", "medallion", F.timestamp_seconds("_start").alias("pickup_time"),
-            F.timestamp_seconds("_end").alias("dropoff_time"), "overlap_secs")
+    keys = ["_licenseId", "hour"]
+    timed = timed_rides(trips.select("src_partition", "src_offset", "licenseId", "medallion", "pickUpTime", "dropOffTime"),
+                        ["licenseId", "medallion"], max_ride)
+    rides = by_hour(timed.select(*ride, "_licenseId", "_medallion")).repartition(parts_for(trips), *keys)
+    same_taxi = Window.partitionBy(*keys, "_medallion").orderBy("since", "src_partition", "src_offset")
+    same_hour, source = Window.partitionBy(*keys), F.struct("src_partition", "src_offset")
+    # Of each piece, only what lies after all earlier ones of its taxi adds to the taxis in use.
+    pieces = rides.withColumn("_copy", F.lag(source).over(same_taxi).eqNullSafe(source)) \
+        .withColumn("_new", F.greatest("since", F.max("until").over(same_taxi.rowsBetween(Window.unboundedPreceding, -1)))) \
+        .withColumn("_several", F.min("_medallion").over(same_hour) != F.max("_medallion").over(same_hour)) \
+        .filter("_several and not _copy")
+    adds = (F.col("_new") < F.col("until")).cast("int")
+    at_once = F.col("_new") == F.col("since")
+
+    def moment(second: str, change: Column, side: int) -> Column:
+        return F.struct(F.col(second).alias("second"), change.alias("change"), F.lit(side).alias("side"))
+
+    moments = F.array_compact(F.array(
+        moment("since", F.when(at_once, adds).otherwise(0), -1), moment("until", -adds, 1),
+        F.when(~at_once & (adds == 1), moment("_new", adds, 0))))
+    in_order = Window.partitionBy(*keys).orderBy("second")
+    busy = F.when(F.col("_open") >= 2, F.col("_next") - F.col("second")).otherwise(0)
+    before = F.coalesce(F.sum("_busy").over(in_order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shared = pieces.select(*keys, *ride, F.explode(moments).alias("_moment")).select(*keys, *ride, "_moment.*") \
+        .withColumn("_open", F.sum("change").over(in_order)).withColumn("_next", F.lead("second").over(in_order)) \
+        .withColumn("_busy", busy).withColumn("_secs", F.col("side") * before)
+    hours = shared.groupBy(*keys, *ride).agg(F.sum("_secs").alias("_secs")).filter("_secs > 0")
+    return hours.groupBy(*ride).agg(F.sum("_secs").alias("overlap_secs")).select(
+        "src_partition", "src_offset", "licenseId", "medallion", F.timestamp_seconds("_start").alias("pickup_time"),
+        F.timestamp_seconds("_end").alias("dropoff_time"), "overlap_secs")
 
 
 def long_shifts(trips: DataFrame, limit: int = 10 * HOUR, max_ride: int = DAY) -> DataFrame:

@@ -95,3 +95,9 @@ def test_clashes_and_long_shifts_second_by_second(trips, rides):
     assert found == {ride: secs for ride, secs in driven.items() if secs > 20_000}
     assert st.long_shifts(trips.limit(0)).count() == st.driver_clashes(trips.limit(0)).count() == 0
     assert st.fleet_occupancy(trips.limit(0)).count() == 0
+
+
+def test_clashes_deal_whole_rides_once(trips):
+    plan = st.driver_clashes(trips)._jdf.queryExecution().executedPlan().toString()
+    # Once by driver and hour, and once to add up the hours of a ride.
+    assert plan.count("Exchange hashpartitioning") == 2
