@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ridewire.functions.geo import grid_cell, in_box
 from ridewire.functions.text import parse_ride_time
-from ridewire.operators.ordered import with_max_so_far
+from ridewire.operators.leaders import leaders_per_step
+from ridewire.operators.ordered import parts_for, with_max_so_far
 
 ARRIVAL_ORDER = ("arrival_time", "src_partition", "src_offset")
 _US = 1_000_000
@@ -114,24 +115,27 @@ def frequent_routes(trips: DataFrame, size_secs: int = 1800, slide_secs: int = 3
                     top: int = 10, delay_secs: int = 1800) -> DataFrame:
     """The ``top`` cell-to-cell routes of each sliding window, ranked by rides.
 
-    Ranking runs per window over the aggregated (window, route) counts, which hold at
-    most one row per distinct route of the window.
+    A ride counts in a run of windows: from the first that holds it and was still open when it
+    arrived, up to the last that starts before it and has closed at the end.
     """
     inside = (F.coalesce(in_box("pickUpLon", "pickUpLat"), F.lit(False))
               & F.coalesce(in_box("dropOffLon", "dropOffLat"), F.lit(False)))
-    events = with_event_time(trips, ["pickUpLon", "pickUpLat", "dropOffLon", "dropOffLat"]) \
-        .withColumn("_in", inside)
-    counted, final_wm = counted_in_windows(events, size_secs, slide_secs, delay_secs)
-    routes = counted.filter("_in").select(
-        "_ws_us", "_we_us", grid_cell("pickUpLon", "pickUpLat").alias("pickup_cell"),
-        grid_cell("dropOffLon", "dropOffLat").alias("dropoff_cell"))
-    grouped = routes.groupBy("_ws_us", "_we_us", "pickup_cell", "dropoff_cell").agg(
-        F.count(F.lit(1)).alias("rides"))
-    closed = _closed(grouped, final_wm)
-    w = Window.partitionBy("_ws_us").orderBy(F.col("rides").desc(), "pickup_cell", "dropoff_cell")
-    ranked = closed.withColumn("rank", F.row_number().over(w).cast("int")).filter(
-        F.col("rank") <= top)
-    return ranked.select(*_window_cols(), "rank", "pickup_cell", "dropoff_cell", "rides")
+    events = with_event_time(trips, ["pickUpLon", "pickUpLat", "dropOffLon", "dropOffLat"]).select(
+        *ARRIVAL_ORDER, "_et_us", F.when(inside, grid_cell("pickUpLon", "pickUpLat")).alias("pickup_cell"),
+        F.when(inside, grid_cell("dropOffLon", "dropOffLat")).alias("dropoff_cell"))
+    size, slide = size_secs * _US, slide_secs * _US
+    final_wm = final_watermark_us(events, delay_secs)
+    last_closed = None if final_wm is None else (final_wm - size) // slide
+    # Windows are numbered by their start, in slides since the epoch; they end after the ride and
+    # after the watermark that it saw.
+    runs = with_seen_watermark(events, delay_secs).filter("pickup_cell is not null").select(
+        "pickup_cell", "dropoff_cell",
+        (F.floor((F.greatest("_et_us", "_wm_us") - size) / slide) + 1).alias("_a"),
+        F.least(F.floor(F.col("_et_us") / slide), F.lit(last_closed).cast("long")).alias("_b"))
+    ranked = leaders_per_step(runs if final_wm is not None else runs.limit(0), ["pickup_cell", "dropoff_cell"], top,
+                              parts_for(trips))
+    return ranked.withColumn("_ws_us", F.col("_step") * slide).withColumn("_we_us", F.col("_ws_us") + size).select(
+        *_window_cols(), "rank", "pickup_cell", "dropoff_cell", "rides")
 
 
 def hourly_area_totals(trips: DataFrame, delay_secs: int = 7200) -> DataFrame:
