@@ -165,9 +165,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = cut_lineage(known.groupBy("digest").agg(F.min("doc_id").alias("label"), F.any_value("bands").alias("bands"))
                        .withColumn("node", F.monotonically_increasing_id()))
 
-    banded = sets.select("node", F.explode("bands").alias("token"))
-    shared = banded.groupBy("token").agg(F.count("*").alias("_n")).filter("_n > 1").select("token")
-    buckets = cut_lineage(banded.join(shared, "token", "left_semi"))
+    # Texts that meet are neighbours in the order of buckets, so the bands are dealt out only once.
+    order = Window.partitionBy("token").orderBy("node")
+    buckets = cut_lineage(sets.select("node", F.explode("bands").alias("token"))
+                          .withColumn("_met", F.coalesce(F.lag("node").over(order), F.lead("node").over(order)))
+                          .filter("_met is not null").drop("_met"))
     weights = buckets.groupBy("node").agg(F.count("*").alias("weight"))
     pairs = hub_pairs(buckets.join(weights, "node"))
     met = cut_lineage(sets.select("node", "digest", "label").join(weights, "node", "left_semi"))

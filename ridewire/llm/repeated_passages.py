@@ -2,9 +2,10 @@
 
 Equal runs are found wherever they lie, also across lines or inside longer ones.  Of any
 ``min_words`` words in a row, the short run with the smallest hash is an anchor, so two equal
-passages have an anchor in common.  Around shared anchors every window of ``min_words`` words is
-compared by its digest, and windows that follow each other are joined to passages.  No pairs of
-documents are listed, so the work grows with the words and not with the copies.
+passages have an anchor in common.  Every window of ``min_words`` words with a shared anchor is
+compared by its digest with the others of that anchor.  Windows that follow each other travel and are
+stored as one row, and are joined to passages.  No pairs of documents are listed, so the work grows
+with the words and not with the copies.
 
 Edited copies are found by MinHash banding of paragraphs: long lines, and short lines in a row
 joined up to the next long or blank one.  Paragraphs meet in the buckets of 20 bands of 5 rows, which two paragraphs with similarity
@@ -16,16 +17,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewire.llm.near_duplicates import near_duplicate_groups
-from ridewire.llm.words import mix, split_words, text_slices
+from ridewire.llm.words import mix, split_words, strings, text_slices
 from ridewire.session import cut_lineage
 
 BANDS = (20, 5)
 #: Words of an anchor, at most.
 ANCHOR = 10
+#: An anchor with more places than this has its windows compared in several groups.
+CROWDED = 10_000
+#: Stretches of windows that are compared at once, about.
+STRETCHES = 10_000
+#: Text bytes whose windows are made at once.
+TEXT_BYTES = 1 << 20
 PLACE = "doc_id long, version long, line long, start long, end long, n_words long"
 
 
@@ -79,39 +87,90 @@ def _anchors(min_words: int):
     return run
 
 
-def _windows(min_words: int):
-    """The digest and place of every window of ``min_words`` words that holds a shared anchor."""
-    reach = min_words - min(ANCHOR, min_words)
+def _stretches(min_words: int):
+    """The windows of ``min_words`` words whose anchor is shared, one row for those in a row with one anchor.
+
+    Windows of a crowded anchor are rows of their own, with their digest in the place of the anchor.
+    """
+    length = min(ANCHOR, min_words)
 
     def run(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                words = split_words(row.column("text"))
-                digests = run_digests(mix(words.type_hashes())[words.codes], min_words)
-                places = np.asarray(row.column("places").flatten())
-                near = np.zeros(len(words.codes) + 1, np.int64)
-                np.add.at(near, np.maximum(places - reach, 0), 1)
-                np.add.at(near, places + 1, -1)
-                at = np.flatnonzero(np.cumsum(near)[:len(digests)])
-                letters = np.frombuffer(row.column("text")[0].as_py().encode("utf-32-le"), np.uint32)
+            for begin, stop in text_slices(batch.column("text"), TEXT_BYTES):
+                part = batch.slice(begin, stop - begin)
+                words = split_words(part.column("text"))
+                hashes, owner = mix(words.type_hashes())[words.codes], words.owners()
+                anchors, digests = run_digests(hashes, length), run_digests(hashes, min_words)
+                key = _extreme(anchors, min_words - length + 1, np.minimum)
+
+                def marked(name: str, part=part, words=words, anchors=anchors) -> np.ndarray:
+                    places = part.column(name)
+                    size = np.asarray(pc.list_value_length(places))
+                    return anchors[np.asarray(places.flatten()) + np.repeat(words.offsets[:-1], size)]
+
+                whole = owner[:len(digests)] == owner[min_words - 1:]  # not from one text into the next
+                at = np.flatnonzero(whole & np.isin(key, marked("places")))
+                key = np.where(np.isin(key[at], marked("crowded")), digests[at], key[at])
+                owner = owner[at]
+                texts = strings(part.column("text"))
+                base = np.cumsum([0, *(len(text) + 1 for text in texts)])[owner]
+                letters = np.frombuffer(" ".join(texts).encode("utf-32-le"), np.uint32)
                 inside = np.concatenate([[False], (letters != 32) & ((letters < 9) | (letters > 13)), [False]])
                 edges = np.flatnonzero(inside[1:] != inside[:-1])
                 first, last = edges[::2][at], edges[1::2][at + min_words - 1]
+                breaks = np.flatnonzero(letters == 10)
+                line = np.searchsorted(breaks, first) - np.searchsorted(breaks, base) + 1
+                fresh = np.diff(at, prepend=-2) != 1
+                fresh[1:] |= (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+                fresh = np.flatnonzero(fresh)
+                cuts = pa.array(np.append(fresh, len(at)), pa.int32())
+
+                def lists(values: np.ndarray, kind: pa.DataType, cuts=cuts) -> pa.Array:
+                    return pa.ListArray.from_arrays(cuts, pa.array(values, kind))
+
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.repeat(row.column("doc_id")[0], len(at)),
-                    "version": pa.repeat(row.column("version")[0], len(at)),
-                    "last_doc_id": pa.repeat(row.column("last_doc_id")[0], len(at)),
-                    "line": np.searchsorted(np.flatnonzero(letters == 10), first) + 1,
-                    "start": first, "end": last, "place": at, "digest": digests[at].view(np.int64)})
+                    **{c: part.column(c).take(pa.array(owner[fresh])) for c in ("doc_id", "version", "last_doc_id")},
+                    "anchor": key[fresh].view(np.int64), "place": at[fresh] - words.offsets[owner[fresh]],
+                    "digests": lists(digests[at].view(np.int64), pa.int64()), "lines": lists(line, pa.int32()),
+                    "starts": lists(first - base, pa.int32()), "ends": lists(last - base, pa.int32())})
     return run
 
 
-def _joined(windows: DataFrame, *keys: str) -> DataFrame:
-    """``windows`` with ``_part``, the place where the unbroken row of windows around each starts."""
-    order = Window.partitionBy(*keys).orderBy("place")
-    fresh = F.col("place") - F.lag("place", 1, -2).over(order) > 1
-    return windows.withColumn("_fresh", F.when(fresh, F.col("place"))) \
+def _first_places(table: pa.Table) -> pa.Table:
+    """Runs of windows that several documents hold, each with the place where its words occur first.
+
+    ``table`` has all stretches of some anchors, and so all windows equal to one of its windows.
+    """
+    table = table.sort_by([(c, "ascending") for c in ("doc_id", "version", "place")]).combine_chunks()
+    lists = {c: table.column(c).combine_chunks() for c in ("digests", "lines", "starts", "ends")}
+    size = np.asarray(pc.list_value_length(lists["digests"])).astype(np.int64)
+    digests, lines, starts, ends = (np.asarray(x.flatten()) for x in lists.values())
+    owner = np.repeat(np.arange(len(size)), size)
+    doc_id, version, last, place = (np.asarray(table.column(c))[owner] for c in ("doc_id", "version", "last_doc_id", "place"))
+    place = place + np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    _, first, group = np.unique(digests, return_index=True, return_inverse=True)
+    latest = np.full(len(first), np.iinfo(np.int64).min)
+    np.maximum.at(latest, group, last)
+    kept = np.flatnonzero((latest != doc_id[first])[group])
+    origin = first[group[kept]]
+    # A run goes on while the next window follows both here and at the first place.
+    fresh = np.diff(kept, prepend=-2) != 1
+    for values, step in ((owner[kept], 0), (doc_id[origin], 0), (version[origin], 0), (place[origin], 1)):
+        fresh[1:] |= values[1:] != values[:-1] + step
+    begin = np.flatnonzero(fresh)
+    end = np.append(begin[1:], len(kept))[:len(begin)] - 1
+    here, there = kept[begin], origin[begin]
+    return pa.table({
+        "version": version[here], "place": place[here], "n": end - begin + 1, "line": lines[here].astype(np.int64),
+        "start": starts[here].astype(np.int64), "end": ends[kept[end]].astype(np.int64),
+        "first_doc_id": doc_id[there], "first_version": version[there], "first_place": place[there]})
+
+
+def _joined(runs: DataFrame, place: str, *keys: str) -> DataFrame:
+    """``runs`` of ``n`` windows with ``_part``, the place where the unbroken row of windows around each starts."""
+    order = Window.partitionBy(*keys).orderBy(place)
+    before = F.max(F.col(place) + F.col("n")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.withColumn("_fresh", F.when(before.isNull() | (F.col(place) > before), F.col(place))) \
         .withColumn("_part", F.last("_fresh", ignorenulls=True).over(order)).drop("_fresh")
 
 
@@ -122,24 +181,29 @@ def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """
     holders = cut_lineage(texts.groupBy("version").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc_id")))
     anchors = cut_lineage(texts.mapInArrow(_anchors(min_words), "doc_id long, version long, anchor long, place long"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")) \
-        .filter("_a != _b").select("anchor")
-    places = anchors.join(holders, ["doc_id", "version"]).join(shared, "anchor", "left_semi") \
-        .groupBy("doc_id", "version", "last_doc_id").agg(F.collect_list("place").alias("places"))
-    windows = cut_lineage(texts.join(cut_lineage(places), ["doc_id", "version"]).mapInArrow(
-        _windows(min_words), "doc_id long, version long, last_doc_id long, line long, start long, end long, place long, "
-                             "digest long"))
-    first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "place")).alias("_first"),
-                                          F.max("last_doc_id").alias("_last")) \
-        .filter("_first.doc_id != _last").select("digest", "_first.*")
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"), F.count("*").alias("_n")) \
+        .filter("_a != _b").select("anchor", (F.col("_n") > CROWDED).alias("_crowded"))
+    places = cut_lineage(anchors.join(holders, ["doc_id", "version"]).join(shared, "anchor")
+                         .groupBy("doc_id", "version", "last_doc_id").agg(
+                             F.collect_list("place").alias("places"),
+                             F.collect_list(F.when(F.col("_crowded"), F.col("place"))).alias("crowded")))
+    n = places.agg(F.sum(F.size("places") + ANCHOR * F.size("crowded"))).first()[0] or 0
+    stretches = texts.join(places, ["doc_id", "version"]).mapInArrow(
+        _stretches(min_words), "doc_id long, version long, last_doc_id long, anchor long, place long, digests array<long>, "
+                               "lines array<int>, starts array<int>, ends array<int>")
+    # Equal windows have equal anchors, so they meet in one of these groups of about equal size.
+    runs = cut_lineage(stretches.groupBy(F.pmod("anchor", F.lit(n // STRETCHES + 1)).alias("_group")).applyInArrow(
+        _first_places, "version long, place long, n long, line long, start long, end long, first_doc_id long, "
+                       "first_version long, first_place long"))
     # A passage is named by its first occurrence, so copies of any part of it have its name.
-    first = _joined(first, "doc_id", "version").select(
-        "digest", F.col("doc_id").alias("first_doc_id"), F.xxhash64("doc_id", "version", "_part").alias("passage_id"))
-    found = _joined(windows.drop("doc_id", "last_doc_id").join(cut_lineage(first), "digest"), "version", "passage_id")
-    runs = found.groupBy("version", "passage_id", "first_doc_id", "_part").agg(
+    origin = ["first_doc_id", "first_version", "first_place"]
+    names = _joined(runs.groupBy(*origin).agg(F.max("n").alias("n")), "first_place", "first_doc_id", "first_version") \
+        .select(*origin, F.xxhash64("first_doc_id", "first_version", "_part").alias("passage_id"))
+    found = _joined(runs.join(names, origin), "place", "version", "passage_id")
+    found = found.groupBy("version", "passage_id", "first_doc_id", "_part").agg(
         F.min("line").alias("line"), F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.max("place") - F.col("_part") + min_words).alias("n_words")).drop("_part")
-    return runs.join(texts.select("doc_id", "version").distinct(), "version")
+        (F.max(F.col("place") + F.col("n")) - 1 - F.col("_part") + min_words).alias("n_words")).drop("_part")
+    return found.join(texts.select("doc_id", "version").distinct(), "version")
 
 
 def _paragraphs(min_words: int):

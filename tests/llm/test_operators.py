@@ -354,3 +354,46 @@ def test_passages_across_and_inside_lines(spark):
     assert not any(w.startswith("own") for _, w in covered) and not any(d == 4 for d, _ in covered)
     assert all(r.first_doc_id == 1 and r.removed == (r.doc_id != 1) for r in found)
     assert {r.line for r in found if r.doc_id == 1} == {3}
+
+
+@pytest.mark.parametrize("crowded", [1, 10_000])
+def test_equal_runs_match_all_windows(spark, monkeypatch, crowded):
+    """Made-up texts cut from one source, so that passages overlap, repeat and begin anywhere."""
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_passages, "STRETCHES", 20)
+    rng = random.Random(3)
+    source = [f"w{rng.randrange(500)}" for _ in range(400)]
+    texts = {}
+    for doc in range(30):
+        parts = [source[at:at + rng.randrange(5, 90)] for at in (rng.randrange(380) for _ in range(4))]
+        texts[doc] = "é\n" + "\n ".join(" ".join(part) + f" own{doc}x{i}" for i, part in enumerate(parts))
+    texts[30] = texts[4]
+    holders = {}
+    for doc, text in texts.items():
+        w = words(text)
+        for at in range(len(w) - 11):
+            holders.setdefault(tuple(w[at:at + 12]), []).append((doc, at))
+    expected = {place for places in holders.values() if len({doc for doc, _ in places}) > 1 for place in places}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string").selectExpr(
+        "doc_id", "xxhash64(text) as version", "text")
+    found = repeated_passages._equal_runs(table, 12).collect()
+    covered = set()
+    for r in found:
+        text = texts[r.doc_id]
+        assert len(words(text[r.start:r.end])) == r.n_words and r.line == text[:r.start].count("\n") + 1
+        before = len(words(text[:r.start]))
+        covered |= {(r.doc_id, before + i) for i in range(r.n_words - 11)}
+    assert covered == expected
+    assert all(r.first_doc_id <= r.doc_id for r in found)
+
+
+def test_stretches_of_windows_travel_as_one_row():
+    """Made-up text: the rows that are exchanged grow with the anchors, not with the windows."""
+    text = " ".join(f"word{i}" for i in range(2000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "version": [1], "text": [text]})
+    places = next(repeated_passages._anchors(30)([batch])).column("place").to_pylist()
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": [1], "version": [1], "last_doc_id": [1], "text": [text], "places": pa.array([places], pa.list_(pa.int32())),
+        "crowded": pa.array([[]], pa.list_(pa.int32()))})
+    rows = next(repeated_passages._stretches(30)([batch]))
+    assert sum(len(d) for d in rows.column("digests").to_pylist()) == 1971 and rows.num_rows < 300
