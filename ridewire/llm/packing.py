@@ -7,8 +7,8 @@ document).  A piece goes to the open sequence that fits it under all three and w
 residual vector is then shortest; if none fits, it opens a new one.
 
 Pieces carry their token ids, so the packed rows are the training sequences themselves: the ids of
-one sequence, laid out by offset.  Pieces are dealt evenly into shards of limited size, and each task
-packs one shard.  A shard leaves only its last few sequences short, so more shards cost next to nothing.
+one sequence, laid out by offset.  The lengths of pieces are dealt evenly into shards of limited size,
+each task packs one shard, and the places found are joined to the pieces.  A shard leaves only its last few sequences short, so more shards cost next to nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ from ridewire.session import cut_lineage
 SHARD_PIECES, SHARD_TOKENS = 20_000, 20_000_000
 #: Weights of the residual tokens, documents and attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.01, 0.01)
+#: Text bytes whose tokens are made at once.
+TEXT_BYTES = 2 << 20
 #: Word types whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Characters that a word can end in without changing the ids before them.
 CLOSING = ".,;:!?%$&*#"
 
@@ -117,7 +119,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096,
     """
     def run(batches):
         for batch in batches:
-            for first, last in text_slices(batch.column("text"), 8 << 20):
+            for first, last in text_slices(batch.column("text"), TEXT_BYTES):
                 offsets, ids = _tokenizer(tokenizer_path).encode(
                     pc.fill_null(batch.column("text").slice(first, last - first), ""), end_id)
                 size = np.diff(offsets)
@@ -179,22 +181,22 @@ def pack_sequences(pieces: DataFrame, length: int = 4096, max_documents: int | N
     unless pieces are shorter.  Ids are unique, not consecutive.
     """
     capacity = (length, max_documents or length, max_attention or length ** 2)
-    pieces = cut_lineage(pieces)  # counted first, and packed from one fixed order
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    # Counted first, and packed from one fixed order.
+    pieces = cut_lineage(pieces.select(*names).withColumn("_row", F.monotonically_increasing_id()))
     rows, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     shards = max(1, -(-rows // SHARD_PIECES), -(-tokens // SHARD_TOKENS))
 
     def run(batches):
         batches = [batch for batch in batches if batch.num_rows]
         if batches:
-            table = pa.Table.from_batches(batches)
+            table = pa.Table.from_batches(batches).sort_by("_row")  # a repeated task finds the same places
             sequence, offset = best_fit(np.asarray(table["length"]), capacity)
             shard = np.asarray(table["_shard"]).astype(np.int64)
-            table = table.drop_columns(["_shard"]).append_column(
-                "sequence_id", pa.array((shard << 32) + sequence)).append_column(
-                "offset", pa.array(offset))
-            yield from table.to_batches()
-
-    fields = [f for f in pieces.schema.fields if f.name not in ("sequence_id", "offset")]
-    kept = pieces.select(*[f.name for f in fields])
-    schema = kept.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return kept.repartition(shards).withColumn("_shard", F.spark_partition_id()).mapInArrow(run, schema)
+            yield from pa.table({"_row": table["_row"], "sequence_id": (shard << 32) + sequence,
+                                 "offset": offset}).to_batches()
+
+    # Only lengths are needed to find the places, so the other columns stay out of the packing tasks.
+    places = pieces.select("_row", "length").repartition(shards).withColumn("_shard", F.spark_partition_id()) \
+        .mapInArrow(run, "_row long, sequence_id long, offset long")
+    return pieces.join(places.hint("shuffle_hash"), "_row").drop("_row")

@@ -166,6 +166,15 @@ def test_pipeline_packs_the_token_ids(spark, docs, rows):
     assert [i for r in packed if r.doc_id == 105 for i in r.ids if r.piece == 0] == want[105][:4096]
 
 
+def test_token_ids_stay_out_of_the_packing_tasks(spark):
+    pieces = spark.createDataFrame([(1, 3, [7, 8, 1]), (2, 2, [9, 1])], "doc_id long, length long, ids array<int>")
+    packed = packing.pack_sequences(pieces, 4)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert tasks and not any("ids#" in line for line in tasks)
+    assert sorted((r.doc_id, r.ids, r.offset) for r in packed.collect()) == [(1, [7, 8, 1], 0), (2, [9, 1], 0)]
+
+
 def plain_weights(texts: list[list[str]], count: Counter, pairs: Counter) -> dict[int, list[float]]:
     """Mixture weights by context bucket; every text is predicted from the counts of the others."""
     seen, total, types = {}, sum(count.values()), len(count)
