@@ -24,7 +24,7 @@ from ridewire.llm.columns import put_back, set_aside
 from ridewire.llm.hubs import hub_pairs, similar_groups
 from ridewire.llm.words import mix, split_words, text_slices
 from ridewire.operators.graph import connected_components
-from ridewire.session import cut_lineage
+from ridewire.session import cut_lineage, store_result
 
 BIN_BITS = 8
 #: (bands, rows): two sets with similarity 0.8 share one of 32 bands of 5 rows but for 3 in a
@@ -160,14 +160,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = cut_lineage(texts.mapInArrow(
-        _signatures(words, bands), "doc_id long, n_shingles long, digest string, bands array<long>"))
+        _signatures(words, bands), "doc_id long, n_shingles long, digest string, bands array<long>")
+        .withColumn("node", F.monotonically_increasing_id()))
     known = signatures.filter("doc_id is not null and digest is not null")
-    sets = cut_lineage(known.groupBy("digest").agg(F.min("doc_id").alias("label"), F.any_value("bands").alias("bands"))
-                       .withColumn("node", F.monotonically_increasing_id()))
+    # Equal sets are one node, that of their first row, whose bands stand for all.
+    sets = cut_lineage(known.groupBy("digest").agg(F.min("doc_id").alias("label"), F.min("node").alias("node")))
 
     # Texts that meet are neighbours in the order of buckets, so the bands are dealt out only once.
     order = Window.partitionBy("token").orderBy("node")
-    buckets = cut_lineage(sets.select("node", F.explode("bands").alias("token"))
+    buckets = cut_lineage(known.join(sets.select("node").hint("shuffle_hash"), "node", "left_semi")
+                          .select("node", F.explode("bands").alias("token"))
                           .withColumn("_met", F.coalesce(F.lag("node").over(order), F.lead("node").over(order)))
                           .filter("_met is not null").drop("_met"))
     weights = buckets.groupBy("node").agg(F.count("*").alias("weight"))
@@ -196,7 +198,7 @@ def keep_first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80)
     Rows that repeat an id are one document, of which one row stays: the one whose text has
     the smallest hash.  Rows without an id all stay.  Columns are unchanged.
     """
-    groups = cut_lineage(near_duplicate_groups(docs, words, percent))
+    groups = store_result(docs.sparkSession, lambda: near_duplicate_groups(docs, words, percent))
     gone = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
     kept = set_aside(docs).join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
     if not groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridewire.llm.near_duplicates import near_duplicate_groups
 from ridewire.llm.words import mix, split_words, strings, text_slices
-from ridewire.session import cut_lineage
+from ridewire.session import cut_lineage, store_result
 
 BANDS = (20, 5)
 #: Words of an anchor, at most.
@@ -174,8 +174,8 @@ def _joined(runs: DataFrame, place: str, *keys: str) -> DataFrame:
         .withColumn("_part", F.last("_fresh", ignorenulls=True).over(order)).drop("_fresh")
 
 
-def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
-    """Places of all runs of at least ``min_words`` words that several documents hold.
+def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, version, last_doc_id, places, crowded): where each text has anchors that other documents have too.
 
     Documents with equal texts are searched once, as the one with the smallest id.
     """
@@ -183,10 +183,14 @@ def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
     anchors = cut_lineage(texts.mapInArrow(_anchors(min_words), "doc_id long, version long, anchor long, place long"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"), F.count("*").alias("_n")) \
         .filter("_a != _b").select("anchor", (F.col("_n") > CROWDED).alias("_crowded"))
-    places = cut_lineage(anchors.join(holders, ["doc_id", "version"]).join(shared, "anchor")
-                         .groupBy("doc_id", "version", "last_doc_id").agg(
-                             F.collect_list("place").alias("places"),
-                             F.collect_list(F.when(F.col("_crowded"), F.col("place"))).alias("crowded")))
+    return anchors.join(holders, ["doc_id", "version"]).join(shared, "anchor").groupBy("doc_id", "version", "last_doc_id").agg(
+        F.collect_list("place").alias("places"),
+        F.collect_list(F.when(F.col("_crowded"), F.col("place"))).alias("crowded"))
+
+
+def _equal_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Places of all runs of at least ``min_words`` words that several documents hold."""
+    places = store_result(texts.sparkSession, lambda: _shared_anchors(texts, min_words))
     n = places.agg(F.sum(F.size("places") + ANCHOR * F.size("crowded"))).first()[0] or 0
     stretches = texts.join(places, ["doc_id", "version"]).mapInArrow(
         _stretches(min_words), "doc_id long, version long, last_doc_id long, anchor long, place long, digests array<long>, "
@@ -244,10 +248,10 @@ def _similar_paragraphs(texts: DataFrame, min_words: int, words: int, percent: i
     """Places of all paragraphs that have a near copy in another document."""
     pieces = texts.mapInArrow(_paragraphs(min_words), f"{PLACE}, text string").withColumn("node", F.xxhash64("text"))
     places = cut_lineage(pieces.drop("text"))
-    groups = near_duplicate_groups(pieces.select(F.col("node").alias("doc_id"), "text"), words, percent, BANDS)
     # Copies of a paragraph share a node, so their group is the same on every row.
-    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("passage_id")) \
-        .withColumnRenamed("doc_id", "node")
+    groups = store_result(texts.sparkSession, lambda: near_duplicate_groups(
+        pieces.select(F.col("node").alias("doc_id"), "text"), words, percent, BANDS)
+        .groupBy(F.col("doc_id").alias("node")).agg(F.min("component_id").alias("passage_id")))
     found = cut_lineage(places.join(groups, "node").drop("node"))
     shared = found.groupBy("passage_id").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last")) \
         .filter("first_doc_id != _last").drop("_last")

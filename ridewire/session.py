@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folder whose tables go when the result they lead to is stored; see ``store_result``.
+_passing: ContextVar[str | None] = ContextVar("_passing", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "ridewire",
                   shuffle_partitions: int | None = None,
@@ -71,8 +76,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between iterations of iterative jobs so that a lost executor recomputes at
     most one iteration, and so that plans do not grow with the iteration count.  The
     planner knows a table's size: small ones are read by few tasks and joined without
-    a shuffle.  The tables stay until the owner of the folder clears it.
+    a shuffle.  The tables stay until the owner of the folder clears it, or until the
+    result of an enclosing ``store_result`` is stored.
     """
-    path = run_folder(df.sparkSession, "step")
+    folder = _passing.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else run_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_result(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` returns, stored like ``cut_lineage`` does.
+
+    All tables that ``make`` stored on the way are removed then, so a long job does not hold
+    the steps of its finished parts.  Nothing else may read them.
+    """
+    folder = run_folder(spark, "passing")
+    try:
+        outer = _passing.set(folder)
+        try:
+            result = make()
+        finally:
+            _passing.reset(outer)
+        return cut_lineage(result)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

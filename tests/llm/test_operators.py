@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -365,6 +366,17 @@ def test_passages_across_and_inside_lines(spark):
     assert {r.line for r in found if r.doc_id == 1} == {3}
 
 
+def test_passages_leave_no_signatures_behind(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (written.append((path, self._df.columns)), write(self, path))[1])
+    line = " ".join(f"word{i}" for i in range(40))
+    table = spark.createDataFrame([(1, line), (2, f"{line} more")], "doc_id long, text string")
+    found = repeated_passages.repeated_passages(table)
+    steps = [path.removeprefix("file:") for path, columns in written if {"bands", "anchor"} & set(columns)]
+    assert len(steps) == 2 and not any(os.path.exists(path) for path in steps)
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("crowded", [1, 10_000])
 def test_equal_runs_match_all_windows(spark, monkeypatch, crowded):
     """Made-up texts cut from one source, so that passages overlap, repeat and begin anywhere."""
