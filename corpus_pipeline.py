@@ -16,15 +16,28 @@ from ridewire.llm import mixing, near_duplicates, packing, secret_scan, toxicity
 from ridewire.session import run_folder
 from ridewire.sources.tables import read_table
 
+#: Bytes of text that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """From now on in this session, long documents come in batches of fewer rows.
+
+    By rows alone, a batch of 10,000 documents grows with their length, in the worker and in the executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.3 for toxicity, by a model fitted on the labelled ones."""
+    _limit_batches(spark)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model, "_toxicity").filter("_toxicity < 0.3").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
+    _limit_batches(spark)
     return near_duplicates.keep_first_of_each_group(docs)
 
 
@@ -43,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in pieces, and their places in sequences of at most 4096 tokens."""
+    _limit_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_sequences(packing.tokenized_pieces(docs, path))
 

@@ -33,9 +33,11 @@ SHARD_PIECES, SHARD_TOKENS = 20_000, 20_000_000
 #: Weights of the residual tokens, documents and attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.01, 0.01)
 #: Text bytes whose tokens are made at once.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 #: Word types whose ids a worker remembers.
 REMEMBERED = 300_000
+#: Words handed to the tokenizer at once: its answer takes far more memory than the ids.
+WORDS = 1000
 #: Characters that a word can end in without changing the ids before them.
 CLOSING = ".,;:!?%$&*#"
 
@@ -67,9 +69,10 @@ class WordTokenizer:
             plain = [name for name in new if name.isascii() and name.isalpha() and name.islower()]
             self._known.update((name, array("I", [x.id for x in self._merge(name)]).tobytes()) for name in plain)
             new = [name for name in new if name not in self._known]
-        coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((name, np.array(x.ids, np.uint32).tobytes())
-                           for name, x in zip(new, coded, strict=True))
+        for first in range(0, len(new), WORDS):
+            some = new[first:first + WORDS]
+            coded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._known.update((name, array("I", x.ids).tobytes()) for name, x in zip(some, coded, strict=True))
         return [self._known[name] for name in names]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 #: Codes around each word.  They lie among the surrogates, which no text holds.
 START, END = 0xDFFE, 0xDFFF
 #: Text bytes weighed at once, few enough for a worker that also holds the models.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Word log-likelihood ratios below a gate are taken for noise; fitting picks the gate.
 GATES = (0.5, 1.0, 2.0, 3.0, 4.5)
 #: Ratios above this say nothing more.

@@ -418,3 +418,35 @@ def test_stretches_of_windows_travel_as_one_row():
         "crowded": pa.array([[]], pa.list_(pa.int32()))})
     rows = next(repeated_passages._stretches(30)([batch]))
     assert sum(len(d) for d in rows.column("digests").to_pylist()) == 1971 and rows.num_rows < 300
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates, corpus_pipeline.pack_documents])
+def test_workers_get_long_documents_in_small_batches(spark, sf0001, stage):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    try:
+        stage(spark, spark.createDataFrame([(1, "a short text")], "doc_id long, text string"), sf0001)
+        docs = spark.range(2000, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 2000) as text")  # 20 MB
+        sizes = [row.size for row in docs.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()]
+        assert sum(sizes) > 20_000_000 and max(sizes) < 5_000_000
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_tokenizer_gets_new_words_in_portions():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    asked = []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return plain.encode_batch_fast(words, **options)
+
+    coder._tokenizer = Counting()
+    text = " ".join(f"x{i}y" for i in range(2500))
+    offsets, ids = coder.encode(pa.array([text]), 1)
+    assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+    assert offsets.tolist() == [0, len(ids)]
+    assert sum(asked) >= 2500 and max(asked) <= 1000
